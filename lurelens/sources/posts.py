@@ -62,29 +62,38 @@ def dataset_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def sample_posts(raw: DataFrame, n: int = 200000, seed: int = 42) -> DataFrame:
-    """Repeatable sample of at most ``n`` distinct posts: those with the smallest
-    md5('<seed>:<post_id>') hex digest.
+def smallest_hash_cut(hashes: DataFrame, n: int, col: str = "_h") -> str | None:
+    """The n-th smallest value of a 32-hex-digit hash column (None if empty).
 
-    The result does not depend on partitioning. Only hashes travel to a single
-    task, and only after a distributed threshold has cut them to about ``n``: the
-    first 12 hex digits give a numeric key whose approximate quantile bounds the
-    candidates; a second, exact pass over the candidates' hashes finds the cut.
+    Only about n hashes ever reach one task: a distributed approximate quantile of
+    the first 12 hex digits bounds the candidates, and the bound is widened until
+    it holds at least n of them.
     """
-    raw = conform_raw_posts(raw)
-    keyed = raw.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col("post_id").cast("string"))))
-    ids = keyed.select("post_id", "_h").dropDuplicates(["post_id"])
-    total = ids.count()
+    total = hashes.count()
+    if total == 0:
+        return None
     if total <= n:
-        return distinct_posts(raw)
-    ids = ids.withColumn("_k", F.conv(F.substring("_h", 1, 12), 16, 10).cast("long"))
+        return hashes.agg(F.max(col)).first()[0]
+    keyed = hashes.withColumn("_k", F.conv(F.substring(col, 1, 12), 16, 10).cast("long"))
     frac = min(1.0, n / total * 1.02 + 1e-4)
     while True:
-        bound = ids.agg(F.percentile_approx("_k", frac, 100000).alias("b")).first()["b"]
-        candidates = ids.filter(F.col("_k") <= bound)
+        bound = keyed.agg(F.percentile_approx("_k", frac, 100000).alias("b")).first()["b"]
+        candidates = keyed.filter(F.col("_k") <= bound)
         if frac >= 1.0 or candidates.count() >= n:
             break
         frac = min(1.0, frac * 1.5)
-    cut = candidates.select("_h").orderBy("_h").limit(n).agg(F.max("_h").alias("cut")).first()["cut"]
+    return candidates.select(col).orderBy(col).limit(n).agg(F.max(col)).first()[0]
+
+
+def sample_posts(raw: DataFrame, n: int = 200000, seed: int = 42) -> DataFrame:
+    """Repeatable sample of at most ``n`` distinct posts: those with the smallest
+    md5('<seed>:<post_id>') hex digest. The result does not depend on partitioning,
+    and the sample for n is contained in the sample for any larger n."""
+    raw = conform_raw_posts(raw)
+    ids = raw.select("post_id").distinct().withColumn(
+        "_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col("post_id").cast("string"))))
+    cut = smallest_hash_cut(ids.select("_h"), n)
+    if cut is None:
+        return distinct_posts(raw)
     chosen = ids.filter(F.col("_h") <= F.lit(cut)).select("post_id")
     return distinct_posts(raw).join(chosen, "post_id", "left_semi")
