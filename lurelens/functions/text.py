@@ -111,6 +111,7 @@ def add_token_runs(df, tokens_col: str, out_col: str):
     )
     df = df.withColumn(st, F.filter(marked, lambda m: m["tok"].isNotNull() & m["start"]))
     next_start = F.concat(F.slice(F.transform(F.col(st), lambda m: m["i"]), 2, F.size(st)), F.array(F.size(tp)))
+    next_start = F.slice(next_start, 1, F.size(st))
     df = df.withColumn(out_col, F.zip_with(F.col(st), next_start, lambda m, nx: F.struct(
         (m["i"] - nx).alias("neg"), m["pos"].alias("pos"), m["tok"].alias("tok"))))
     return df.drop(tp, st)
