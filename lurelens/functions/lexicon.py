@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurelens.functions.literals import array_literal
+
 WORD_CHAR = "[A-Za-z0-9_]"
 
 
@@ -92,7 +94,7 @@ def in_list(col: Column, terms) -> Column:
     """Membership in a fixed word list (false for an empty list)."""
     if not terms:
         return F.lit(False)
-    return F.array_contains(F.array(*[F.lit(t) for t in terms]), col)
+    return F.array_contains(array_literal(list(terms)), col)
 
 
 _WORD = re.compile(r"[a-z0-9_]")
@@ -137,7 +139,7 @@ def lexicon_match_flags(folded: Column, vocab: Vocabulary, canon: Column | None
         return F.array().cast("array<int>")
     canon = canonical_words(folded) if canon is None else canon
     if not any(_needs_regex(p) for p in phrases):
-        needles = F.array(*[F.lit(_canonical_py(" ".join(w for w in p.lower().split(" ") if w))) for p in phrases])
+        needles = array_literal([_canonical_py(" ".join(w for w in p.lower().split(" ") if w)) for p in phrases])
         # The text travels as a lambda argument (array_repeat shares one value),
         # never captured by the lambda, so it is computed once per row.
         return F.zip_with(needles, F.array_repeat(canon, len(phrases)),
@@ -158,7 +160,7 @@ def group_counts_array(flags: Column, vocab: Vocabulary) -> Column:
     if not vocab.groups:
         return F.array().cast("array<int>")
     owner = [gi for gi, g in enumerate(vocab.groups) for _ in g.phrases]
-    tagged = F.zip_with(flags, F.array(*[F.lit(x) for x in owner]),
+    tagged = F.zip_with(flags, array_literal(owner, "int"),
                         lambda f, gi: F.struct(f.alias("f"), gi.alias("gi")))
     zero = F.array_repeat(F.lit(0), len(vocab.groups))
     return F.aggregate(tagged, zero, lambda acc, x: F.transform(

@@ -90,28 +90,42 @@ def top_terms(runs: Column, k: int) -> Column:
     return F.array_join(F.array_sort(F.transform(F.slice(F.array_sort(runs), 1, k), lambda r: r["tok"])), "|")
 
 
+def runs_sorted(tokens: Column) -> Column:
+    """Token runs, step 1: tokens with their positions, sorted by (token, position)."""
+    return F.array_sort(F.transform(tokens, lambda t, i: F.struct(t.alias("tok"), i.alias("pos"))))
+
+
+def runs_starts(sorted_tokens: Column) -> Column:
+    """Token runs, step 2: the sorted entries that start a run of equal tokens, with their index."""
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.transform(sorted_tokens, lambda x: x["tok"]))
+    marked = F.transform(
+        F.zip_with(sorted_tokens, prev, lambda x, p: F.struct(
+            x["tok"].alias("tok"), x["pos"].alias("pos"), (p.isNull() | (p != x["tok"])).alias("start"))),
+        lambda m, i: F.struct(m["tok"].alias("tok"), m["pos"].alias("pos"), m["start"].alias("start"), i.alias("i")),
+    )
+    return F.filter(marked, lambda m: m["tok"].isNotNull() & m["start"])
+
+
+def runs_counted(starts: Column, sorted_tokens: Column) -> Column:
+    """Token runs, step 3: struct(neg, pos, tok) per distinct token, neg = -count,
+    pos = first position; a run's count is the distance to the next run start."""
+    next_start = F.concat(F.slice(F.transform(starts, lambda m: m["i"]), 2, F.size(starts)),
+                          F.array(F.size(sorted_tokens)))
+    next_start = F.slice(next_start, 1, F.size(starts))
+    return F.zip_with(starts, next_start, lambda m, nx: F.struct(
+        (m["i"] - nx).alias("neg"), m["pos"].alias("pos"), m["tok"].alias("tok")))
+
+
 def add_token_runs(df, tokens_col: str, out_col: str):
-    """Add ``out_col``: array of struct(neg, pos, tok), one per distinct token of
-    ``tokens_col``, with neg = -count and pos = first position.
+    """Add ``out_col``: one struct(neg, pos, tok) per distinct token of ``tokens_col``.
 
     Tokens are sorted with their positions; a token starts a run where it differs
     from its sorted predecessor, and a run's count is the distance to the next run
-    start. O(n log n) per row. Each intermediate array is its own column of its
-    own projection, and arrays reach lambdas only as arguments, so nothing is
-    evaluated twice and the generated code stays small.
+    start: O(n log n) per row. Each step is its own projection, and arrays reach
+    lambdas only as arguments, so nothing is evaluated twice.
     """
     tp, st = f"_{out_col}_tp", f"_{out_col}_st"
-    df = df.withColumn(tp, F.array_sort(F.transform(F.col(tokens_col),
-                                                    lambda t, i: F.struct(t.alias("tok"), i.alias("pos")))))
-    prev = F.concat(F.array(F.lit(None).cast("string")), F.transform(F.col(tp), lambda x: x["tok"]))
-    marked = F.transform(
-        F.zip_with(F.col(tp), prev, lambda x, p: F.struct(
-            x["tok"].alias("tok"), x["pos"].alias("pos"), (p.isNull() | (p != x["tok"])).alias("start"))),
-        lambda m, i: F.struct(m["tok"].alias("tok"), m["pos"].alias("pos"), m["start"].alias("start"), i.alias("i")),
-    )
-    df = df.withColumn(st, F.filter(marked, lambda m: m["tok"].isNotNull() & m["start"]))
-    next_start = F.concat(F.slice(F.transform(F.col(st), lambda m: m["i"]), 2, F.size(st)), F.array(F.size(tp)))
-    next_start = F.slice(next_start, 1, F.size(st))
-    df = df.withColumn(out_col, F.zip_with(F.col(st), next_start, lambda m, nx: F.struct(
-        (m["i"] - nx).alias("neg"), m["pos"].alias("pos"), m["tok"].alias("tok"))))
+    df = df.withColumn(tp, runs_sorted(F.col(tokens_col)))
+    df = df.withColumn(st, runs_starts(F.col(tp)))
+    df = df.withColumn(out_col, runs_counted(F.col(st), F.col(tp)))
     return df.drop(tp, st)

@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lurelens.config import TURKISH_ASCII
+from lurelens.functions.literals import map_literal
 
 # Unicode White_Space code points, as a Java regex character class.
 WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -87,9 +88,7 @@ def fold_text(col: Column) -> Column:
     trimmed = unicode_trim(F.coalesce(col, F.lit("")))
     single = F.translate(trimmed, src, dst)
     multi_class = _char_class(multi)
-    keys = F.array(*[F.lit(k) for k in multi])
-    values = F.array(*[F.lit(v) for v in multi.values()])
-    lookup = F.map_from_arrays(keys, values)
+    lookup = map_literal(multi)
     # Split only around the multi-character code points, so a long text with one
     # ligature costs a handful of map lookups rather than one per character.
     # Split only around the multi-character code points, so a long text with one

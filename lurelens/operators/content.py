@@ -26,9 +26,12 @@ from lurelens.functions.text import (
     RAW_MENTION,
     WORD_TOKEN,
     normalize_folded,
-    add_token_runs,
+    runs_counted,
+    runs_sorted,
+    runs_starts,
     top_terms,
 )
+from lurelens.functions.literals import array_literal
 from lurelens.functions.unicode_fold import fold_text, unicode_trim
 
 KEYWORD_SPLIT = r"[,;|/\n\t]+"
@@ -83,19 +86,27 @@ def weak_flag(terms: Column, vocab: Vocabulary) -> Column:
     return (F.size(terms) == 0) | F.forall(terms, lambda t: in_list(t, vocab.weak_terms))
 
 
-def featurize(posts: DataFrame, vocab: Vocabulary, text_col: str = "original_text",
-              keywords_col: str = "english_keywords", sentiment_col: str | None = "sentiment") -> DataFrame:
-    """Add folded and normalized text, text, token, link and lexicon features and signatures.
+_STAGE_CACHE: dict = {}
 
-    Input needs ``text_col`` and ``keywords_col`` (null treated as ''). With
-    ``sentiment_col=None`` sentiment is taken as 0.
-    """
+
+def _cache_key(*parts):
+    from pyspark import SparkContext
+
+    return (id(SparkContext._active_spark_context),) + parts
+
+
+def _featurize_stages(vocab: Vocabulary, text_col: str, keywords_col: str, sentiment_col: str | None) -> list:
+    """Column lists of the featurization stages. They depend only on the
+    vocabulary and column names, so they are built once per session and reused by
+    every job (building them is thousands of calls into the JVM)."""
+    key = _cache_key("featurize", vocab, text_col, keywords_col, sentiment_col)
+    if key in _STAGE_CACHE:
+        return _STAGE_CACHE[key]
     text = F.coalesce(F.col(text_col), F.lit(""))
     sentiment = F.lit(0.0) if sentiment_col is None else F.col(sentiment_col).cast("double")
     sentiment = F.when(sentiment.isNull() | F.isnan(sentiment), F.lit(0.0)).otherwise(sentiment)
     letters = F.regexp_count(text, F.lit("[A-Za-z]"))
-    stage1 = posts.select(
-        "*",
+    s1 = [
         fold_text(text).alias("folded_text"),
         fold_text(F.col(keywords_col)).alias("_kw_folded"),
         F.length(text).alias("char_len"),
@@ -108,38 +119,33 @@ def featurize(posts: DataFrame, vocab: Vocabulary, text_col: str = "original_tex
         F.regexp_count(text, F.lit(LINK_REGEX_RAW)).alias("url_count"),
         F.regexp_count(text, F.lit(RAW_HASHTAG)).alias("hashtag_count"),
         F.regexp_count(text, F.lit(RAW_MENTION)).alias("mention_count"),
-    )
-    stage2 = stage1.select(
-        "*",
+    ]
+    s2 = [
         normalize_folded(F.col("folded_text")).alias("normalized_text"),
         F.regexp_extract_all(F.lower(F.col("folded_text")), F.lit(WORD_TOKEN), F.lit(0)).alias("_words"),
         _keyword_pieces(F.col("_kw_folded"), vocab).alias("_kw_pieces"),
         canonical_words(F.col("folded_text")).alias("_canon"),
-    )
-    stage2 = stage2.select(
-        "*",
+    ]
+    s3 = [
         lexicon_match_flags(F.col("folded_text"), vocab, F.col("_canon")).alias("_flags"),
         _content_tokens(F.col("normalized_text"), vocab, 3).alias("_text_tokens"),
         F.size(F.filter(F.col("_words"), lambda t: in_list(F.btrim(t, F.lit("#@$")), vocab.action_terms)))
         .cast("int").alias("call_to_action_count"),
-    )
-    stage3 = stage2.withColumn("_groups", group_counts_array(F.col("_flags"), vocab))
-    stage3 = add_token_runs(stage3, "_words", "_word_runs")
-    stage3 = add_token_runs(stage3, "_text_tokens", "_text_runs")
-    stage3 = add_token_runs(stage3, "_kw_pieces", "_kw_runs")
+    ]
+    runs = (("_words", "_word_runs"), ("_text_tokens", "_text_runs"), ("_kw_pieces", "_kw_runs"))
+    s4 = [group_counts_array(F.col("_flags"), vocab).alias("_groups")]
+    s4 += [runs_sorted(F.col(src)).alias(f"_{out}_tp") for src, out in runs]
+    s5 = [runs_starts(F.col(f"_{out}_tp")).alias(f"_{out}_st") for _, out in runs]
+    s6 = [runs_counted(F.col(f"_{out}_st"), F.col(f"_{out}_tp")).alias(out) for _, out in runs]
     groups = {g: F.element_at(F.col("_groups"), i + 1) for i, g in enumerate(vocab.group_names)}
     words = F.size("_words")
     char_len = F.col("char_len")
-    group_cols = [groups[g].alias(f"{g}_count") for g in vocab.group_names]
     scam_total = F.aggregate(F.col("_groups"), F.lit(0), lambda a, x: a + x)
     scam_groups = F.size(F.filter(F.col("_groups"), lambda x: x > 0))
-    group_map = F.map_filter(F.map_from_arrays(F.array(*[F.lit(g) for g in vocab.group_names]), F.col("_groups")),
+    group_map = F.map_filter(F.map_from_arrays(array_literal(list(vocab.group_names)), F.col("_groups")),
                              lambda k, v: v > 0) if vocab.group_names else F.create_map().cast("map<string,int>")
     max_count = F.when(words > 0, -F.array_min(F.transform("_word_runs", lambda r: r["neg"]))).otherwise(0)
-    text_sig = top_terms(F.col("_text_runs"), TEXT_SIGNATURE_TERMS)
-    kw_sig = top_terms(F.col("_kw_runs"), KEYWORD_SIGNATURE_TERMS)
-    stage4 = stage3.select(
-        *[c for c in stage3.columns if not c.startswith("_")],
+    s7 = [
         (F.col("stripped_char_len") == 0).alias("empty_text"),
         F.col("stripped_char_len").between(1, 3).alias("short_text"),
         (F.col("_digits") / F.greatest(char_len, F.lit(1))).alias("digit_ratio"),
@@ -150,31 +156,50 @@ def featurize(posts: DataFrame, vocab: Vocabulary, text_col: str = "original_tex
         F.when(words > 0, max_count / words).otherwise(0.0).alias("max_token_share"),
         ((2 * F.col("url_count") + F.col("hashtag_count") + F.col("mention_count"))
          / F.greatest(words, F.lit(1))).alias("link_signal_density"),
-        *group_cols,
+        *[groups[g].alias(f"{g}_count") for g in vocab.group_names],
         scam_total.cast("int").alias("scam_signal_count"),
         scam_groups.cast("int").alias("scam_signal_groups"),
         group_map.alias("group_counts"),
-        text_sig.alias("text_signature"),
-        kw_sig.alias("keyword_signature"),
-    )
+        top_terms(F.col("_text_runs"), TEXT_SIGNATURE_TERMS).alias("text_signature"),
+        top_terms(F.col("_kw_runs"), KEYWORD_SIGNATURE_TERMS).alias("keyword_signature"),
+    ]
     narrative = (F.when(F.col("keyword_signature") != "", F.concat(F.lit("kw:"), F.col("keyword_signature")))
                  .when(F.col("text_signature") != "", F.concat(F.lit("tx:"), F.col("text_signature")))
                  .otherwise(F.lit("")))
-    stage5 = stage4.select(
-        "*",
+    s8 = [
         (F.col("text_signature") != "").alias("has_meaningful_text"),
         (~F.col("empty_text") & ((F.col("url_count") + F.col("hashtag_count") + F.col("mention_count")) > 0)
          & (F.col("normalized_text") == "")).alias("url_only_or_link_only"),
         narrative.alias("narrative_signature"),
-    )
-    terms = signature_terms(F.col("narrative_signature"))
-    return stage5.withColumns({
-        "signature_term_count": F.size(terms).cast("int"),
-        "is_weak": weak_flag(terms, vocab),
-    })
+    ]
+    s9 = [signature_terms(F.col("narrative_signature")).alias("_terms")]
+    s10 = [F.size("_terms").cast("int").alias("signature_term_count"), weak_flag(F.col("_terms"), vocab).alias("is_weak")]
+    stages = [s1, s2, s3, s4, s5, s6, s7, s8, s9, s10]
+    _STAGE_CACHE[key] = stages
+    return stages
 
 
-def content_signals(df: DataFrame) -> dict[str, Column]:
+def featurize(posts: DataFrame, vocab: Vocabulary, text_col: str = "original_text",
+              keywords_col: str = "english_keywords", sentiment_col: str | None = "sentiment") -> DataFrame:
+    """Add folded and normalized text, text, token, link and lexicon features and signatures.
+
+    Input needs ``text_col`` and ``keywords_col`` (null treated as ''). With
+    ``sentiment_col=None`` sentiment is taken as 0. Helper columns (leading '_')
+    of the input are dropped.
+    """
+    stages = _featurize_stages(vocab, text_col, keywords_col, sentiment_col)
+    df = posts
+    for k, cols in enumerate(stages):
+        if k == 6:
+            df = df.select(*[c for c in df.columns if not c.startswith("_")], *cols)
+        elif k == 9:
+            df = df.select(*[c for c in df.columns if c != "_terms"], *cols)
+        else:
+            df = df.select("*", *cols)
+    return df
+
+
+def content_signals(df: DataFrame | None = None) -> dict[str, Column]:
     """The nine weighted content signals, each in [0, 1]."""
     L = F.col("stripped_char_len").cast("double")
     words = F.col("word_count")
@@ -192,13 +217,16 @@ def content_signals(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def _g(df: DataFrame, name: str) -> Column:
+def _g(available, name: str) -> Column:
     col = f"{name}_count"
-    return F.col(col) if col in df.columns else F.lit(0)
+    return F.col(col) if col in available else F.lit(0)
+
 
+def content_floor_conditions(available, sig: dict[str, Column]) -> list[tuple[str, float, Column]]:
+    """The six ordered rule floors: (name, floor value, condition). ``available`` names
+    the lexicon count columns present (a missing group counts as 0)."""
+    df = set(available)
 
-def content_floor_conditions(df: DataFrame, sig: dict[str, Column]) -> list[tuple[str, float, Column]]:
-    """The six ordered rule floors: (name, floor value, condition)."""
     def has(n):
         return _g(df, n) > 0
 
@@ -233,15 +261,15 @@ def content_base(sig: dict[str, Column]) -> Column:
     return total
 
 
-def content_risk_column(df: DataFrame) -> Column:
-    sig = content_signals(df)
+def content_risk_column(available) -> Column:
+    sig = content_signals(None)
     risk = content_base(sig)
-    for _, floor, cond in content_floor_conditions(df, sig):
+    for _, floor, cond in content_floor_conditions(available, sig):
         risk = apply_floor(risk, floor, cond)
     return clip01(risk)
 
 
-def content_reasons_column(df: DataFrame, vocab: Vocabulary) -> Column:
+def content_reasons_column(available, vocab: Vocabulary) -> Column:
     """Ordered content reason codes; LOW_CONTENT_RISK when none applies."""
     L = F.col("stripped_char_len")
     words = F.col("word_count")
@@ -259,7 +287,7 @@ def content_reasons_column(df: DataFrame, vocab: Vocabulary) -> Column:
         F.when(F.col("call_to_action_count") >= 2, F.lit("CALL_TO_ACTION_LANGUAGE")),
     ]
     for g in vocab.groups:
-        items.append(F.when(_g(df, g.name) > 0, F.lit(g.reason_code)))
+        items.append(F.when(_g(set(available), g.name) > 0, F.lit(g.reason_code)))
     items.append(F.when(F.col("repeated_char_run"), F.lit(REPEATED_CHARACTER_RUN)))
     codes = F.array_compact(F.array(*items))
     return F.when(F.size(codes) == 0, F.array(F.lit(LOW_CONTENT_RISK))).otherwise(codes)
@@ -267,7 +295,9 @@ def content_reasons_column(df: DataFrame, vocab: Vocabulary) -> Column:
 
 def score_content(features: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Add ``content_risk`` and ``content_reason_codes`` to featurized posts."""
-    return features.withColumns({
-        "content_risk": content_risk_column(features),
-        "content_reason_codes": content_reasons_column(features, vocab),
-    })
+    available = tuple(sorted(f"{g}_count" for g in vocab.group_names))
+    key = _cache_key("content", vocab, available)
+    if key not in _STAGE_CACHE:
+        _STAGE_CACHE[key] = [content_risk_column(available).alias("content_risk"),
+                             content_reasons_column(available, vocab).alias("content_reason_codes")]
+    return features.select("*", *_STAGE_CACHE[key])

@@ -287,7 +287,7 @@ def content_contributions(scored: DataFrame) -> DataFrame:
         v = F.lit(float(CW[name])) * sig[name]
         items.append(("content", name, "weighted_signal", v))
         running = v if running is None else running + v
-    for name, floor, cond in content_floor_conditions(scored, sig):
+    for name, floor, cond in content_floor_conditions(scored.columns, sig):
         lifted = F.greatest(running, F.when(cond, F.lit(float(floor))))
         items.append(("content", name, "floor_lift", lifted - running))
         running = lifted

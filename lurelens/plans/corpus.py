@@ -22,6 +22,26 @@ from lurelens.sources.posts import clean_posts, conform_raw_posts
 from lurelens.sources.tables import checkpoint, read_table
 
 
+_VOCAB_CACHE: dict = {}
+
+
+def cached_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    """The lexicon and word lists of ``data_dir``, read once per session while the
+    two configuration files are unchanged."""
+    jvm = spark.sparkContext._jvm
+    stamp = []
+    for name in ("lure_lexicon", "term_lists"):
+        p = jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        st = fs.getFileStatus(p)
+        stamp.append((p.toString(), st.getLen(), st.getModificationTime()))
+    key = (id(spark.sparkContext), tuple(stamp))
+    if key not in _VOCAB_CACHE:
+        _VOCAB_CACHE[key] = load_vocabulary(read_table(spark, data_dir, "lure_lexicon"),
+                                            read_table(spark, data_dir, "term_lists"))
+    return _VOCAB_CACHE[key]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -41,8 +61,7 @@ class Corpus:
 
     @functools.cached_property
     def vocab(self) -> Vocabulary:
-        return load_vocabulary(read_table(self.spark, self.data_dir, "lure_lexicon"),
-                               read_table(self.spark, self.data_dir, "term_lists"))
+        return cached_vocabulary(self.spark, self.data_dir)
 
     @functools.cached_property
     def prepared(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurelens.config import PREVIEW_TOP, ROLE_ORDER
-from lurelens.functions.lexicon import load_vocabulary
+from lurelens.plans.corpus import cached_vocabulary
 from lurelens.functions.text import text_preview
 from lurelens.functions.unicode_fold import unicode_trim
 from lurelens.operators import textmodel as M
@@ -22,7 +22,7 @@ from lurelens.sources.tables import checkpoint, new_work_dir, read_table
 
 
 def _vocab(spark, data_dir):
-    return load_vocabulary(read_table(spark, data_dir, "lure_lexicon"), read_table(spark, data_dir, "term_lists"))
+    return cached_vocabulary(spark, data_dir)
 
 
 def feed_rows(feed: DataFrame) -> DataFrame:

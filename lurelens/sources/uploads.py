@@ -127,3 +127,13 @@ def conform_columns(cells: DataFrame) -> DataFrame:
     return out.select("file_id", "role",
                       F.when(text_fallback, F.col("_first")).otherwise(F.col("column_name")).alias("column_name"),
                       F.when(text_fallback, F.lit(1)).otherwise(F.col("column_index")).alias("column_index"))
+
+
+def read_upload_folder(spark, path: str, sep: str = ",", no_header: bool = False) -> DataFrame:
+    """Read CSV files from a folder (or glob) into the uploaded-file shape: one row
+    per file with its whole body, ready for ``parse_uploads``. Each file is read
+    whole by one task, as quoted newlines require."""
+    files = spark.read.option("wholetext", True).text(path).withColumn("file_name", F.input_file_name())
+    return files.select(
+        F.xxhash64("file_name").alias("file_id"), "file_name", F.current_timestamp().alias("uploaded_at"),
+        F.lit(sep).alias("sep"), F.lit(no_header).alias("no_header"), F.col("value").alias("body"))
