@@ -71,10 +71,14 @@ def _char_class(chars) -> str:
     return "[" + "".join(parts) + "]"
 
 
+# The same characters as a plain string, for ``btrim``.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def unicode_trim(col: Column) -> Column:
-    """Remove leading and trailing Unicode White_Space characters."""
-    ws = WHITE_SPACE_CLASS
-    return F.regexp_replace(col, f"^{ws}+|{ws}+$", "")
+    """Remove leading and trailing Unicode White_Space characters (scans only the ends)."""
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_white_space(col: Column) -> Column:
@@ -95,6 +99,7 @@ def fold_text(col: Column) -> Column:
     # ligature costs a handful of map lookups rather than one per character.
     pieces = F.regexp_extract_all(single, F.lit(f"(?s){multi_class}|(?:(?!{multi_class}).)+"), F.lit(0))
     expanded = F.array_join(F.transform(pieces, lambda p: F.coalesce(F.element_at(lookup, p), p)), "")
+    expanded = F.when(single.rlike(multi_class), expanded).otherwise(single)
     ascii_only = F.regexp_replace(expanded, "[^\\x00-\\x7F]+", "")
     # Pure-ASCII texts, the common case, only need lower-casing.
     return F.when(trimmed.rlike("[^\\x00-\\x7F]"), ascii_only).otherwise(F.lower(trimmed))

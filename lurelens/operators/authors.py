@@ -16,6 +16,19 @@ from lurelens.operators.content import clip01
 
 GAP_SLICE_MICROS = 60 * 1_000_000
 
+# The same whole-table author counts in SQL over a ``posts`` view (for checks with
+# another engine).
+AUTHOR_TOTALS_SQL = """
+SELECT author_hash,
+       count(*) AS author_post_count_full,
+       count(DISTINCT url) AS author_url_nunique_full,
+       count(DISTINCT primary_theme) AS author_theme_nunique_full,
+       count(DISTINCT language) AS author_language_nunique_full
+FROM (SELECT DISTINCT post_id, author_hash, url, primary_theme, language FROM posts)
+WHERE author_hash IS NOT NULL AND author_hash <> ''
+GROUP BY author_hash
+"""
+
 
 def author_totals(raw_posts: DataFrame) -> DataFrame:
     """Whole-table counts per author over distinct posts: posts and distinct raw

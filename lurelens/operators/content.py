@@ -105,15 +105,22 @@ def _featurize_stages(vocab: Vocabulary, text_col: str, keywords_col: str, senti
     text = F.coalesce(F.col(text_col), F.lit(""))
     sentiment = F.lit(0.0) if sentiment_col is None else F.col(sentiment_col).cast("double")
     sentiment = F.when(sentiment.isNull() | F.isnan(sentiment), F.lit(0.0)).otherwise(sentiment)
-    letters = F.regexp_count(text, F.lit("[A-Za-z]"))
+    n = F.length(text)
+
+    def count_of(chars: str) -> Column:
+        # Characters of ``chars`` in the text: its length minus the length without them.
+        return (n - F.length(F.translate(text, chars, ""))).cast("int")
+
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    letters = count_of(upper + upper.lower())
     s1 = [
         fold_text(text).alias("folded_text"),
         fold_text(F.col(keywords_col)).alias("_kw_folded"),
         F.length(text).alias("char_len"),
         F.length(unicode_trim(text)).alias("stripped_char_len"),
-        (F.regexp_count(text, F.lit("[A-Z]")) / F.greatest(letters, F.lit(1))).alias("uppercase_ratio"),
-        F.regexp_count(text, F.lit("[!?]")).alias("punctuation_count"),
-        F.regexp_count(text, F.lit("[0-9]")).alias("_digits"),
+        (count_of(upper) / F.greatest(letters, F.lit(1))).alias("uppercase_ratio"),
+        count_of("!?").alias("punctuation_count"),
+        count_of("0123456789").alias("_digits"),
         text.rlike(r"([A-Za-z0-9])\1{4}").alias("repeated_char_run"),
         F.least(F.abs(sentiment), F.lit(1.0)).alias("sentiment_abs"),
         F.regexp_count(text, F.lit(LINK_REGEX_RAW)).alias("url_count"),

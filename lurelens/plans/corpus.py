@@ -46,6 +46,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def text_partitions(spark: SparkSession) -> int:
+    """Partitions for the CPU-heavy text stage: at least four per core, so a few
+    very long posts landing together do not leave the other cores idle."""
+    return max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+
+
 class Corpus:
     """Lazily built stages of corpus scoring over ``<data_dir>/posts.parquet``."""
 
@@ -68,7 +74,7 @@ class Corpus:
         """One cleaned row per post_id, hash-partitioned by post_id. The explicit
         partition count keeps the CPU-heavy text stage spread over all cores even
         when the table is small, and later joins on post_id reuse it."""
-        n = shuffle_partitions(self.spark)
+        n = text_partitions(self.spark)
         return clean_posts(self.raw_posts.repartition(n, "post_id").dropDuplicates(["post_id"]))
 
     @functools.cached_property
@@ -105,9 +111,15 @@ class Corpus:
     def coordination(self) -> DataFrame:
         return checkpoint(N.coordination_risk(self.clusters))
 
+    @functools.cached_property
+    def scored_view(self) -> DataFrame:
+        """Scored posts, not materialised (for jobs that read them once)."""
+        return score_posts(self.features_stored, self.author_profiles, self.coordination)
+
     @functools.cached_property
     def scored(self) -> DataFrame:
-        return checkpoint(score_posts(self.features_stored, self.author_profiles, self.coordination))
+        """Scored posts materialised once (for jobs and reports that read them several times)."""
+        return checkpoint(self.scored_view)
 
     def suspicious(self) -> DataFrame:
         return self.scored.filter(F.col("risk_band").isin("Review", "High"))

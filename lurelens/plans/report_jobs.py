@@ -19,20 +19,20 @@ SCORE_COLUMNS = ("post_id", "content_risk", "author_risk", "coordination_risk",
 
 
 def score_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).scored.select(*SCORE_COLUMNS)
+    return Corpus(spark, data_dir).scored_view.select(*SCORE_COLUMNS)
 
 
 def combine_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).scored.select("post_id", "content_risk", "author_risk", "coordination_risk",
+    return Corpus(spark, data_dir).scored_view.select("post_id", "content_risk", "author_risk", "coordination_risk",
                                                  "author_available", "coordination_available", "risk_score")
 
 
 def risk_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).scored.select("post_id", "risk_score", "risk_band", "label", "organic_score")
+    return Corpus(spark, data_dir).scored_view.select("post_id", "risk_score", "risk_band", "label", "organic_score")
 
 
 def merge_reasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).scored.select("post_id", "content_reason_codes", "author_reason_codes",
+    return Corpus(spark, data_dir).scored_view.select("post_id", "content_reason_codes", "author_reason_codes",
                                                  "coordination_reason_codes", "reason_codes")
 
 
@@ -45,13 +45,19 @@ def filter_by_reason_job(spark: SparkSession, data_dir: str, codes: tuple[str, .
 
 def export_scored_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the scored export (fixed columns, 350-character preview, highest risk first) as CSV."""
-    view = R.export_view(Corpus(spark, data_dir).scored).orderBy(F.col("risk_score").desc(), F.col("post_id"))
+    view = R.export_view(Corpus(spark, data_dir).scored_view).orderBy(F.col("risk_score").desc(), F.col("post_id"))
     out = new_work_dir(spark, "scored_export")
     view.write.option("header", True).mode("overwrite").csv(out)
-    return view
+    return spark.read.option("header", True).schema(view.schema).csv(out)
 
 
 def _scored(spark, data_dir):
+    """Scored posts for a report that reads them once."""
+    return Corpus(spark, data_dir).scored_view
+
+
+def _scored_stored(spark, data_dir):
+    """Scored posts, materialised, for a report that reads them several times."""
     return Corpus(spark, data_dir).scored
 
 
@@ -72,7 +78,7 @@ def top_authors_job(spark, data_dir):
 
 
 def platform_index_job(spark, data_dir):
-    return R.platform_index(_scored(spark, data_dir))
+    return R.platform_index(_scored_stored(spark, data_dir))
 
 
 def hourly_risk_job(spark, data_dir):
@@ -80,7 +86,7 @@ def hourly_risk_job(spark, data_dir):
 
 
 def burst_windows_job(spark, data_dir):
-    return R.burst_windows(R.hourly_risk(_scored(spark, data_dir)))
+    return R.burst_windows(R.hourly_risk(_scored_stored(spark, data_dir)))
 
 
 def band_distribution_job(spark, data_dir):
@@ -111,7 +117,7 @@ def score_histogram_job(spark, data_dir):
 
 
 def risk_heatmap_job(spark, data_dir):
-    return R.risk_heatmap(_scored(spark, data_dir))
+    return R.risk_heatmap(_scored_stored(spark, data_dir))
 
 
 def content_contributions_job(spark, data_dir):
@@ -137,13 +143,13 @@ def case_studies_job(spark, data_dir):
 
 
 def top_risk_posts_job(spark, data_dir):
-    s = _scored(spark, data_dir)
+    s = _scored_stored(spark, data_dir)
     return (R.top_risk_posts(s).withColumn("variant", F.lit("top_score"))
             .unionByName(R.top_risk_posts(s, min_chars=20).withColumn("variant", F.lit("min_20_chars"))))
 
 
 def leaderboards_job(spark, data_dir):
-    return R.leaderboards(_scored(spark, data_dir))
+    return R.leaderboards(_scored_stored(spark, data_dir))
 
 
 def _summary_row(corpus: Corpus, hourly: DataFrame, bursts: DataFrame) -> DataFrame:

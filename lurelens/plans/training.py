@@ -38,10 +38,24 @@ def train_text_model(corpus: Corpus) -> tuple[DataFrame | None, dict]:
     return M.train_weights(training, plan.per_class), meta
 
 
+def code_version() -> str:
+    """Digest of the library's source, so a saved context is rebuilt after any change
+    to the scoring code."""
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:16]
+
+
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Identifies the inputs of a context: paths, sizes and modification times."""
+    """Identifies the inputs of a context: code version, paths, sizes and modification times."""
     jvm = spark.sparkContext._jvm
-    parts = []
+    parts = [code_version()]
     for name in ("posts", "lure_lexicon", "term_lists"):
         p = jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{name}.parquet"))
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

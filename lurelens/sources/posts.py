@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.text import parse_post_date, platform_domain
 
+# The default sample (n = 200000, seed 42) in SQL over a ``posts`` view (for checks
+# with another engine).
+SAMPLE_POSTS_SQL = """
+SELECT post_id, original_text, english_keywords, sentiment, main_emotion, primary_theme, language, url,
+       author_hash, date
+FROM (SELECT DISTINCT * FROM posts)
+ORDER BY md5('42:' || CAST(post_id AS VARCHAR))
+LIMIT 200000
+"""
+
 RAW_POST_COLUMNS = ("post_id", "original_text", "english_keywords", "sentiment", "main_emotion",
                     "primary_theme", "language", "url", "author_hash", "date")
 PREPARED_COLUMNS = ("post_id", "original_text", "english_keywords", "sentiment", "main_emotion",
