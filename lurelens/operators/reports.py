@@ -276,10 +276,10 @@ def _contribution_table(df: DataFrame, items: list[tuple[str, str, str, Column]]
                        F.col("total_contribution").desc(), F.col("feature"))
 
 
-def content_contributions(scored: DataFrame) -> DataFrame:
-    """Content risk split into its nine weighted signals and the lift of each of the
-    six floors over the running score (so the parts add up to the score before the
-    final clip)."""
+def content_contribution_items(scored: DataFrame) -> list[tuple[str, str, str, Column]]:
+    """Per-row parts of content risk: nine weighted signals, then the lift of each
+    of the six floors over the running score. They add up to the score before its
+    final clip to [0, 1]."""
     sig = content_signals(scored)
     items = []
     running = None
@@ -291,7 +291,13 @@ def content_contributions(scored: DataFrame) -> DataFrame:
         lifted = F.greatest(running, F.when(cond, F.lit(float(floor))))
         items.append(("content", name, "floor_lift", lifted - running))
         running = lifted
-    return _contribution_table(scored, items)
+    return items
+
+
+def content_contributions(scored: DataFrame) -> DataFrame:
+    """Content risk attributed to its nine signals and six floor lifts, with means
+    over all, suspicious and High posts."""
+    return _contribution_table(scored, content_contribution_items(scored))
 
 
 def _component_parts(scored: DataFrame):

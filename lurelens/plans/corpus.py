@@ -2,7 +2,7 @@
 
 ``Corpus`` reads the posts and configuration tables once and exposes each stage
 as a lazily built DataFrame. Stages reused by several branches (featurized
-posts, author profiles, scored posts) are checkpointed into the shared folder,
+posts, author profiles, scored posts) are written as Parquet tables in the shared folder,
 which cuts their lineage and keeps them when an executor is lost.
 """
 
@@ -19,7 +19,7 @@ from lurelens.operators import narratives as N
 from lurelens.operators.content import featurize, score_content
 from lurelens.operators.scoring import score_posts
 from lurelens.sources.posts import clean_posts, conform_raw_posts
-from lurelens.sources.tables import checkpoint, read_table
+from lurelens.sources.tables import materialize, read_table
 
 
 _VOCAB_CACHE: dict = {}
@@ -84,8 +84,8 @@ class Corpus:
 
     @functools.cached_property
     def features_stored(self) -> DataFrame:
-        """``features`` materialised once for jobs that read it several times."""
-        return checkpoint(self.features)
+        """``features`` materialised once as Parquet for jobs that read it several times."""
+        return materialize(self.features, "features")
 
     @functools.cached_property
     def author_totals(self) -> DataFrame:
@@ -101,7 +101,7 @@ class Corpus:
 
     @functools.cached_property
     def author_profiles(self) -> DataFrame:
-        return checkpoint(A.author_profiles(self.author_activity, self.author_gaps, self.author_totals))
+        return materialize(A.author_profiles(self.author_activity, self.author_gaps, self.author_totals), "author_profiles")
 
     @functools.cached_property
     def clusters(self) -> DataFrame:
@@ -109,7 +109,7 @@ class Corpus:
 
     @functools.cached_property
     def coordination(self) -> DataFrame:
-        return checkpoint(N.coordination_risk(self.clusters))
+        return materialize(N.coordination_risk(self.clusters), "coordination")
 
     @functools.cached_property
     def scored_view(self) -> DataFrame:
@@ -118,8 +118,8 @@ class Corpus:
 
     @functools.cached_property
     def scored(self) -> DataFrame:
-        """Scored posts materialised once (for jobs and reports that read them several times)."""
-        return checkpoint(self.scored_view)
+        """Scored posts materialised once as Parquet (for jobs and reports that read them several times)."""
+        return materialize(self.scored_view, "scored")
 
     def suspicious(self) -> DataFrame:
         return self.scored.filter(F.col("risk_band").isin("Review", "High"))

@@ -18,7 +18,7 @@ from lurelens.plans.corpus import Corpus
 from lurelens.plans.training import ensure_context, train_text_model
 from lurelens.sources import uploads as U
 from lurelens.sources.stores import save_model
-from lurelens.sources.tables import checkpoint, new_work_dir, read_table
+from lurelens.sources.tables import materialize, new_work_dir, read_table
 
 
 def _vocab(spark, data_dir):
@@ -129,7 +129,7 @@ def scenario_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- uploads ----------------------------------------------------------------
 
 def parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(U.parse_uploads(read_table(spark, data_dir, "upload_files")))
+    return materialize(U.parse_uploads(read_table(spark, data_dir, "upload_files")), "upload_cells")
 
 
 def parse_upload_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def top_rows(predictions: DataFrame, top: int = 20) -> DataFrame:
 def score_csv_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every uploaded file (column mode when it has a text column, every cell
     otherwise) and write submission, detail, summary and top rows per file."""
-    predictions = checkpoint(_score_uploads(spark, data_dir, "auto"))
+    predictions = materialize(_score_uploads(spark, data_dir, "auto"), "upload_predictions")
     out = new_work_dir(spark, "upload_scores")
     submission(predictions).drop("source_row", "source_column").write.partitionBy("file_id") \
         .option("header", True).mode("overwrite").csv(f"{out}/submission")

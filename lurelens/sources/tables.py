@@ -44,7 +44,14 @@ def stable_work_dir(spark: SparkSession, name: str, key: str) -> str:
     return f"{shared_dir(spark)}/lurelens/{name}-{digest}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of redoing
+    the work) and, unlike an RDD checkpoint, stores columns compressed so later
+    readers scan only the columns they use.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

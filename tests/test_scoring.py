@@ -73,3 +73,18 @@ def test_reasons_are_distinct_and_ordered(scored):
         assert len(set(r.reason_codes)) == len(r.reason_codes)
         head = [c for c in r.reason_codes if c in r.content_reason_codes]
         assert head == [c for c in r.content_reason_codes if c in r.reason_codes][:len(head)]
+
+
+def test_content_parts_add_up(spark, vocab):
+    from lurelens.operators.reports import content_contribution_items
+
+    posts = spark.createDataFrame(ten_row_corpus(), COLUMNS)
+    corpus = Corpus(spark, "unused", posts=posts)
+    corpus.__dict__["vocab"] = vocab
+    s = corpus.scored
+    items = content_contribution_items(s)
+    total = items[0][3]
+    for _, _, _, v in items[1:]:
+        total = total + v
+    for r in s.select("content_risk", F.least(F.greatest(total, F.lit(0.0)), F.lit(1.0)).alias("t")).collect():
+        assert r.t == pytest.approx(r.content_risk, abs=1e-12)
