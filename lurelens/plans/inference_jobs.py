@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurelens.config import PREVIEW_TOP, ROLE_ORDER
-from lurelens.plans.corpus import cached_vocabulary
 from lurelens.functions.text import text_preview
 from lurelens.functions.unicode_fold import unicode_trim
 from lurelens.operators import textmodel as M
 from lurelens.operators.content import featurize
 from lurelens.operators.inference import flat_predictions, score_new_posts
 from lurelens.operators.joins import join_profile
-from lurelens.plans.corpus import Corpus
+from lurelens.plans.corpus import Corpus, cached_vocabulary
 from lurelens.plans.training import ensure_context, train_text_model
 from lurelens.sources import uploads as U
 from lurelens.sources.stores import save_model
@@ -258,14 +257,18 @@ def top_rows(predictions: DataFrame, top: int = 20) -> DataFrame:
 
 def score_csv_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every uploaded file (column mode when it has a text column, every cell
-    otherwise) and write submission, detail, summary and top rows per file."""
+    otherwise) and write the submission, detail, summary and top-row tables.
+
+    Each table holds all files keyed by ``file_id`` (clustered by it within the
+    output files), rather than one folder per uploaded file, so the number of
+    output files does not grow with the number of uploads."""
     predictions = materialize(_score_uploads(spark, data_dir, "auto"), "upload_predictions")
     out = new_work_dir(spark, "upload_scores")
-    submission(predictions).drop("source_row", "source_column").write.partitionBy("file_id") \
-        .option("header", True).mode("overwrite").csv(f"{out}/submission")
-    predictions.write.partitionBy("file_id").mode("overwrite").parquet(f"{out}/detail")
+    submission(predictions).drop("source_column").sortWithinPartitions("file_id", "source_row") \
+        .write.options(header=True, quote='"', escape='"').mode("overwrite").csv(f"{out}/submission")
+    predictions.sortWithinPartitions("file_id", "source_row").write.mode("overwrite").parquet(f"{out}/detail")
     batch_summary(predictions).write.mode("overwrite").parquet(f"{out}/summary")
-    top_rows(predictions).write.partitionBy("file_id").mode("overwrite").parquet(f"{out}/top_rows")
+    top_rows(predictions).write.mode("overwrite").parquet(f"{out}/top_rows")
     return spark.read.parquet(f"{out}/detail")
 
 

@@ -47,8 +47,9 @@ def export_scored_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the scored export (fixed columns, 350-character preview, highest risk first) as CSV."""
     view = R.export_view(Corpus(spark, data_dir).scored_view).orderBy(F.col("risk_score").desc(), F.col("post_id"))
     out = new_work_dir(spark, "scored_export")
-    view.write.option("header", True).mode("overwrite").csv(out)
-    return spark.read.option("header", True).schema(view.schema).csv(out)
+    csv_options = {"header": True, "quote": '"', "escape": '"'}
+    view.write.options(**csv_options).mode("overwrite").csv(out)
+    return spark.read.options(multiLine=True, **csv_options).schema(view.schema).csv(out)
 
 
 def _scored(spark, data_dir):
