@@ -31,3 +31,24 @@ def test_sample_posts_brute_force(spark, small_dir):
         assert got == sorted(ids[:n])
     everything = sample_posts(raw, n=10 ** 9, seed=7)
     assert everything.count() == len(ids)
+
+
+def test_stream_scoring_equals_batch_scoring(spark, small_dir):
+    from lurelens.operators.inference import flat_predictions, score_new_posts
+    from lurelens.plans.corpus import cached_vocabulary
+    from lurelens.plans.inference_jobs import feed_rows
+    from lurelens.plans.training import ensure_context
+    from lurelens.streaming.feed import score_feed
+
+    ctx = ensure_context(spark, small_dir)
+    vocab = cached_vocabulary(spark, small_dir)
+    feed = os.path.join(small_dir, "post_feed.parquet")
+    work = tempfile.mkdtemp(prefix="lurelens-score-test-")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    score_feed(read_feed_stream(spark, feed), ctx, vocab, out, ckpt)
+    streamed = spark.read.parquet(out).drop("batch_id")
+    batch = flat_predictions(score_new_posts(feed_rows(spark.read.parquet(feed)), ctx, vocab),
+                             ["message_id", "received_at"])
+    key = ["message_id", "risk_score", "risk_band", "top_reasons", "evidence_level"]
+    assert sorted(tuple(r) for r in streamed.select(*key).collect()) == \
+        sorted(tuple(r) for r in batch.select(*key).collect())
