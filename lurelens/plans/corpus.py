@@ -87,13 +87,23 @@ class Corpus:
         """``features`` materialised once as Parquet for jobs that read it several times."""
         return materialize(self.features, "features")
 
+    def store_features(self) -> DataFrame:
+        """Materialise the features now, so every later stage reads the stored table."""
+        return self.features_stored
+
+    def _features_for(self) -> DataFrame:
+        """The stored features when a job has already materialised them; otherwise
+        the lazy features, of which Catalyst computes only the columns a stage uses
+        (profiles need no lexicon or content risk)."""
+        return self.__dict__.get("features_stored", self.features)
+
     @functools.cached_property
     def author_totals(self) -> DataFrame:
         return A.author_totals(self.raw_posts)
 
     @functools.cached_property
     def author_activity(self) -> DataFrame:
-        return A.author_activity(self.features_stored)
+        return A.author_activity(self._features_for())
 
     @functools.cached_property
     def author_gaps(self) -> DataFrame:
@@ -105,7 +115,7 @@ class Corpus:
 
     @functools.cached_property
     def clusters(self) -> DataFrame:
-        return N.narrative_clusters(self.features_stored)
+        return N.narrative_clusters(self._features_for())
 
     @functools.cached_property
     def coordination(self) -> DataFrame:

@@ -242,6 +242,7 @@ def corpus_scoring_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     (artifact, rows, path)."""
     corpus = Corpus(spark, data_dir)
     out = output_dir or new_work_dir(spark, "corpus_run")
+    corpus.store_features()
     stores.save_context(corpus.author_profiles, corpus.coordination, out)
     weights, meta = train_text_model(corpus)
     stores.save_model(spark, weights, meta, out)

@@ -67,6 +67,7 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
 
 def build_context(spark: SparkSession, data_dir: str, path: str) -> None:
     corpus = Corpus(spark, data_dir)
+    corpus.store_features()
     stores.save_context(corpus.author_profiles, corpus.coordination, path)
     weights, meta = train_text_model(corpus)
     stores.save_model(spark, weights, meta, path)
