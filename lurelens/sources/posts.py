@@ -23,6 +23,14 @@ PREPARED_COLUMNS = ("post_id", "original_text", "english_keywords", "sentiment",
                     "primary_theme", "language", "author_hash", "date_ts", "platform_domain")
 
 
+def read_posts(spark, data_dir: str) -> DataFrame:
+    """Scan ``<data_dir>/posts.parquet`` in the standard column order; Catalyst prunes
+    the columns and pushes the filters of whatever job reads it into the scan."""
+    from lurelens.sources.tables import read_table
+
+    return conform_raw_posts(read_table(spark, data_dir, "posts"))
+
+
 def conform_raw_posts(df: DataFrame) -> DataFrame:
     """Add any missing raw post column as null, in the standard order."""
     types = {"post_id": "bigint", "sentiment": "double"}
