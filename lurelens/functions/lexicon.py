@@ -156,12 +156,13 @@ def lexicon_match_flags(folded: Column, vocab: Vocabulary, canon: Column | None
 
 
 def group_counts_array(flags: Column, vocab: Vocabulary) -> Column:
-    """Array<int>: per group (lexicon order) the number of its phrases that match."""
+    """Array<int>: per group (lexicon order) the number of its phrases that match.
+    Phrases are stored group by group, so each group sums one slice of the flags."""
     if not vocab.groups:
         return F.array().cast("array<int>")
-    owner = [gi for gi, g in enumerate(vocab.groups) for _ in g.phrases]
-    tagged = F.zip_with(flags, array_literal(owner, "int"),
-                        lambda f, gi: F.struct(f.alias("f"), gi.alias("gi")))
-    zero = F.array_repeat(F.lit(0), len(vocab.groups))
-    return F.aggregate(tagged, zero, lambda acc, x: F.transform(
-        acc, lambda c, i: c + F.when(i == x["gi"], x["f"]).otherwise(0)))
+    sums = []
+    start = 1
+    for g in vocab.groups:
+        sums.append(F.aggregate(F.slice(flags, start, len(g.phrases)), F.lit(0), lambda a, x: a + x))
+        start += len(g.phrases)
+    return F.array(*sums)

@@ -87,12 +87,12 @@ def parse_post_date(col: Column) -> Column:
 def top_terms(runs: Column, k: int) -> Column:
     """Signature from ``token_runs``: the ``k`` most frequent tokens (ties: first appearance),
     sorted by code point and joined with '|'. O(n log n) per row."""
-    return F.array_join(F.array_sort(F.transform(F.slice(F.array_sort(runs), 1, k), lambda r: r["tok"])), "|")
+    return F.array_join(F.sort_array(F.transform(F.slice(F.sort_array(runs), 1, k), lambda r: r["tok"])), "|")
 
 
 def runs_sorted(tokens: Column) -> Column:
     """Token runs, step 1: tokens with their positions, sorted by (token, position)."""
-    return F.array_sort(F.transform(tokens, lambda t, i: F.struct(t.alias("tok"), i.alias("pos"))))
+    return F.sort_array(F.transform(tokens, lambda t, i: F.struct(t.alias("tok"), i.alias("pos"))))
 
 
 def runs_starts(sorted_tokens: Column) -> Column:

@@ -64,7 +64,7 @@ def add_feature_ids(df: DataFrame, normalized_col: str, vocab: Vocabulary, out_c
                                 lambda a, b: F.concat(F.lit("wb:"), a, F.lit("_"), b)), lambda x: x.isNotNull())
     grams = F.concat(words, pairs, _char_grams(F.col("_csrc"), 3), _char_grams(F.col("_csrc"), 4),
                      _char_grams(F.col("_csrc"), 5))
-    ids = F.array_sort(F.array_distinct(F.transform(grams, lambda g: F.pmod(F.crc32(F.encode(g, "UTF-8")),
+    ids = F.sort_array(F.array_distinct(F.transform(grams, lambda g: F.pmod(F.crc32(F.encode(g, "UTF-8")),
                                                                            F.lit(hash_dim)).cast("long"))))
     df = df.withColumn(out_col, ids).drop("_mtok", "_t120", "_csrc")
     return df.withColumn("feature_count", F.size(out_col).cast("int"))
