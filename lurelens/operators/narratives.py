@@ -106,7 +106,7 @@ def coordination_reason_codes() -> Column:
     ))
 
 
-def approx_cluster_authors(features: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_cluster_authors(features: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Pre-screen for very large corpora: exact size and HyperLogLog++ estimate of
     distinct non-blank authors for narratives with 4+ posts. The sketch is a
     fixed-size buffer per narrative, so a hot narrative costs no more memory than

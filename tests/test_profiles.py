@@ -105,3 +105,20 @@ def test_narrative_clusters_example_and_authors(spark):
     assert r.cluster_example_text == "first text" and r.cluster_window_hours == 0.0
     assert r.cluster_first_seen is None
     assert math.isclose(r.cluster_window_hours, 0.0)
+
+
+def test_approx_cluster_authors_close_to_exact(spark, vocab):
+    from lurelens.operators.narratives import approx_cluster_authors
+
+    rows = []
+    for k, authors in enumerate([3, 40, 400, 2500]):
+        for i in range(authors * 2):
+            rows.append((len(rows), f"kw:n{k}|x", f"a{i % authors}", "p", "en", "t", None, 2, False, "txt"))
+    df = spark.createDataFrame(rows, "post_id long, narrative_signature string, author_hash string, platform_domain string, "
+                                     "language string, primary_theme string, date_ts timestamp, "
+                                     "signature_term_count int, is_weak boolean, original_text string")
+    exact = {r.narrative_signature: r.cluster_author_nunique for r in narrative_clusters(df).collect()}
+    for r in approx_cluster_authors(df).collect():
+        e = exact[r.narrative_signature]
+        assert e * 0.95 - 1 <= r.approx_author_nunique <= e * 1.05 + 1
+        assert r.approx_author_nunique <= r.cluster_size
