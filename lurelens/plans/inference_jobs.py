@@ -249,6 +249,18 @@ def batch_summary(predictions: DataFrame, top: int = 8) -> DataFrame:
     return out.join(top_codes("psychological_triggers", "top_triggers"), "file_id", "left")
 
 
+def batch_histogram(predictions: DataFrame, bins: int = 30) -> DataFrame:
+    """Per file: counts of scores in ``bins`` equal bins on [0, 1] (last bin closed),
+    empty bins included (a fixed number of bins per file)."""
+    b = F.least(F.floor(F.col("risk_score") * bins), F.lit(bins - 1)).cast("int")
+    counts = predictions.groupBy("file_id", b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    grid = predictions.select("file_id").distinct().select(
+        "file_id", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    return (grid.join(counts, ["file_id", "bin"], "left")
+            .select("file_id", "bin", (F.col("bin") / bins).alias("bin_start"), ((F.col("bin") + 1) / bins).alias("bin_end"),
+                    F.coalesce("rows", F.lit(0)).alias("rows")))
+
+
 def top_rows(predictions: DataFrame, top: int = 20) -> DataFrame:
     w = Window.partitionBy("file_id").orderBy(F.col("risk_score").desc(), F.col("source_row"), F.col("source_column"))
     return (predictions.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
@@ -257,7 +269,7 @@ def top_rows(predictions: DataFrame, top: int = 20) -> DataFrame:
 
 def score_csv_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every uploaded file (column mode when it has a text column, every cell
-    otherwise) and write the submission, detail, summary and top-row tables.
+    otherwise) and write the submission, detail, summary, top-row and score-histogram tables.
 
     Each table holds all files keyed by ``file_id`` (clustered by it within the
     output files), rather than one folder per uploaded file, so the number of
@@ -269,6 +281,7 @@ def score_csv_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions.sortWithinPartitions("file_id", "source_row").write.mode("overwrite").parquet(f"{out}/detail")
     batch_summary(predictions).write.mode("overwrite").parquet(f"{out}/summary")
     top_rows(predictions).write.mode("overwrite").parquet(f"{out}/top_rows")
+    batch_histogram(predictions).write.mode("overwrite").parquet(f"{out}/score_histogram")
     return spark.read.parquet(f"{out}/detail")
 
 
