@@ -46,3 +46,21 @@ def test_cells_and_roles(spark):
     assert roles[(6, "author")] == "User" and roles[(6, "date")] == "Created_At" and roles[(6, "keywords")] == "Keywords"
     assert roles[(7, "text")] is None
     assert len(roles) == 7 * 7
+
+
+def test_upload_rows_modes(spark):
+    from lurelens.plans.inference_jobs import upload_rows
+
+    files = spark.createDataFrame(FILES, "file_id long, sep string, no_header boolean, body string")
+    cells = parse_uploads(files).cache()
+    column = {(r.file_id, r.source_row): r for r in upload_rows(cells, "column").collect()}
+    assert column[(1, 1)].text == "hello world" and column[(1, 1)].test_id == "T-1"
+    assert column[(2, 1)].language == "it" and column[(2, 1)].source_column == "original_text"
+    assert column[(4, 1)].url == "x.example"
+    assert (3, 1) not in column and (7, 1) not in column
+    cells_mode = sorted((r.file_id, r.source_row, r.source_column, r.text) for r in upload_rows(cells, "cells").collect()
+                        if r.file_id in (3, 7))
+    assert (7, 1, "cell_a", "foo") in cells_mode and (7, 2, "2", "qux") in cells_mode
+    assert all(t != "" for _, _, _, t in cells_mode)
+    auto = upload_rows(cells, "auto").collect()
+    assert {r.file_id for r in auto} >= {1, 2, 3, 4, 5, 7}
