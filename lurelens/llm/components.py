@@ -1,0 +1,33 @@
+"""Connected components of a graph given as edges, by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lurelens.sources.tables import materialize
+
+
+def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
+    """(node, component) for every node of ``edges`` (columns a, b); the component is its smallest node.
+
+    Each round hangs the larger neighbours of every node, then the smaller ones, on
+    the smallest node around it, until nothing moves; the number of rounds grows with
+    the logarithm of the graph. A hub with very many neighbours is only aggregated
+    and joined, never gathered.
+    """
+    pairs = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), name)
+    before = None
+    while True:
+        state = tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+        if state == before:
+            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                pairs.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+        before = state
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("low"))
+        joined = larger.join(least, "a")
+        smaller = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").unionByName(least.select("a", F.col("low").alias("b")))
+        pairs = materialize(smaller.distinct(), name)
