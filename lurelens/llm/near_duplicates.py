@@ -5,9 +5,10 @@ enough if they share an n-gram among the rarest of each, which yields the candid
 pairs. To verify them, the order is cut into fragments: the overlap of a pair is
 counted in each fragment on its own and the partial counts are summed per pair.
 
-Equal sets are one node. Nodes are first compared with one anchor per rare n-gram;
-only n-grams that still span several components then yield all their pairs, so a large
-group of copies costs work in proportion to its size and no link between groups is lost.
+Equal sets are one node. Nodes are first compared with one anchor per min-hash, which
+joins most copies at a cost in proportion to their number. Then all rare n-grams are
+examined, and those that still span several components yield the pairs that are left,
+so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -16,17 +17,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelens.llm.components import connected_components
+from lurelens.llm.key_filter import KeyFilter
 from lurelens.llm.shingles import mix, shingle_hashes
 from lurelens.llm.words import text_slices
 from lurelens.sources.tables import materialize, read_table
 
 BUCKETS = 1 << 16
 FRAGMENTS = 4
-ANCHOR_ROUNDS = 3
+MIN_HASHES = 8
 
 
 def bucket_loads(docs: DataFrame, width: int) -> np.ndarray:
@@ -73,93 +75,130 @@ class GramOrder:
         return key, first, mix(total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
-def rare_grams(docs: DataFrame, order: GramOrder, width: int, percent: int) -> DataFrame:
-    """Per row: _id, node (signature of its set), n and the rare n-grams that a similar set must share.
-
-    Of two similar sets the smaller shares one of its first ``inner`` n-grams with the ``rare`` ones of the larger.
-    """
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def set_sketches(docs: DataFrame, order: GramOrder, width: int, percent: int) -> DataFrame:
+    """Per row: _id, node (signature of its set), n, min-hashes and the rare n-grams, one of which any similar set shares."""
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in text_slices(batch, "_text", 1_000_000):
                 key, first, node = order.sets(part["_text"].tolist(), width)
                 n = np.diff(first)
                 rare = n + (n * -percent // 100) + (n > 0)
-                inner = n + (n * (-2 * percent) // (100 + percent)) + (n > 0)
-                keys = key.view(np.int64)
-                yield pd.DataFrame({"_id": part["_id"], "node": node, "n": n, "inner": inner, "rare": [keys[a:a + k] for a, k in zip(first, rare, strict=False)]})
+                keys, low = key.view(np.int64), np.zeros((len(n), MIN_HASHES), np.uint64)
+                for i in range(MIN_HASHES if len(key) else 0):
+                    low[n > 0, i] = np.minimum.reduceat(key * np.uint64(2 * i + 3) ^ key >> np.uint64(29 + i), first[:-1][n > 0]) + np.uint64(i)
+                yield pd.DataFrame({"_id": part["_id"], "node": node, "n": n, "hashes": list(low.view(np.int64)),
+                                    "rare": [keys[a:a + k] for a, k in zip(first, rare, strict=False)]})
 
-    return docs.mapInPandas(find, f"_id {docs.schema['_id'].dataType.simpleString()}, node long, n long, inner long, rare array<long>")
+    return docs.mapInPandas(sketch, f"_id {docs.schema['_id'].dataType.simpleString()}, node long, n long, hashes array<long>, rare array<long>")
 
 
-def gram_fragments(docs: DataFrame, order: GramOrder, width: int) -> DataFrame:
-    """(node, fragment, grams) of the texts whose signature is still ``node``."""
+def gram_fragments(docs: DataFrame, order: GramOrder, width: int, nodes: DataFrame) -> DataFrame:
+    """(node, fragment, grams) of the sets in ``nodes`` (node, _id): one text is read again for each."""
+    wanted = KeyFilter(nodes.select(F.xxhash64("_id").alias("key")), "key")
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in text_slices(batch, "_text", 1_000_000):
+            for part in text_slices(batch[wanted.may_hold(batch["key"].to_numpy())], "_text", 1_000_000):
                 key, first, node = order.sets(part["_text"].tolist(), width)
                 fragment = order.fragment[(key >> 48).astype(np.int64)]
                 rows = []
-                for a, b, found, wanted in zip(first[:-1], first[1:], node, part["node"], strict=True):
-                    if found == wanted:
-                        at = a + np.searchsorted(fragment[a:b], np.arange(FRAGMENTS + 1))
-                        rows += [(found, f, key[x:y].view(np.int64)) for f, (x, y) in enumerate(zip(at[:-1], at[1:], strict=True)) if y > x]
-                yield pd.DataFrame(rows, columns=["node", "fragment", "grams"])
+                for a, b, found, own in zip(first[:-1], first[1:], node, part["_id"], strict=True):
+                    at = a + np.searchsorted(fragment[a:b], np.arange(FRAGMENTS + 1))
+                    rows += [(found, own, f, key[x:y].view(np.int64)) for f, (x, y) in enumerate(zip(at[:-1], at[1:], strict=True)) if y > x]
+                yield pd.DataFrame(rows, columns=["node", "_id", "fragment", "grams"])
 
-    return docs.mapInPandas(cut, "node long, fragment int, grams array<long>")
+    kind = docs.schema["_id"].dataType.simpleString()
+    read = docs.withColumn("key", F.xxhash64("_id")).mapInPandas(cut, f"node long, _id {kind}, fragment int, grams array<long>")
+    # Rows that repeat an id and a text would count twice.
+    return read.join(nodes, ["node", "_id"]).dropDuplicates(["node", "fragment"]).select("node", "fragment", "grams")
 
 
 def verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b, na, nb) that are similar: partial overlaps by fragment, summed per pair."""
     left = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("ga"))
     right = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("gb"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("common"))
+    by_fragment = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+    partial = by_fragment.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("common"))
     total = partial.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
     return total.where(F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent).select("a", "b")
 
 
-def similar_sizes(percent: int) -> Callable:
-    return lambda na, nb: F.least(na, nb) * 100 >= F.greatest(na, nb) * percent
+def anchor_pairs(keyed: DataFrame, fits: Callable) -> DataFrame:
+    """Pairs (a, b, na, nb) of each node with one anchor, the most central set with the same key.
+
+    ``keyed`` has key, node, n and component. Central is what shares keys with many
+    others, such as the text that copies were made from. A node tries the anchor with
+    which it shares most keys.
+    """
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    keyed = materialize(keyed.join(sizes, "key"), "anchor-keys")
+    centre = keyed.groupBy("node").agg(F.sum("sets").alias("reach"))
+    first = F.max(F.struct("reach", "node", "n", "component"))
+    anchors = keyed.join(centre, "node").groupBy("key").agg(first.alias("first")).select("key", "first.node", "first.n", "first.component").toDF("key", "b", "nb", "cb")
+    tries = keyed.join(anchors, "key").where((F.col("component") != F.col("cb")) & fits(F.col("n"), F.col("nb")))
+    best = tries.groupBy(F.col("node").alias("a"), F.col("n").alias("na"), "b", "nb").count().groupBy("a", "na").agg(F.max_by(F.struct("b", "nb"), F.struct("count", "b")).alias("best"))
+    return best.select("a", "na", "best.b", "best.nb")
+
+
+def spread_keys(keyed: DataFrame) -> DataFrame:
+    """Keys whose sets lie in more than one component; the others have nothing left to tell."""
+    return keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+
+
+def with_component(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    return rows.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def unsettled_grams(sketches: DataFrame, parts: DataFrame) -> DataFrame:
+    """(key, node, n, place in the set) of the rare n-grams that span several components."""
+    sets = with_component(sketches.where("n > 0").select("node", "n", "rare"), parts)
+    spread = materialize(spread_keys(sets.select("component", F.explode("rare").alias("key"))), "spread-grams")
+    wanted = KeyFilter(spread, "key")
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            size = batch["rare"].str.len().to_numpy()
+            key = np.concatenate([np.zeros(0, np.int64), *batch["rare"]])
+            row, place = np.repeat(np.arange(len(batch)), size), np.arange(len(key)) - np.repeat(np.cumsum(size) - size, size)
+            hit = wanted.may_hold(key)
+            row, place = row[hit], place[hit]
+            yield pd.DataFrame({"key": key[hit], "node": batch["node"].to_numpy()[row], "n": batch["n"].to_numpy()[row], "place": place})
+
+    found = sketches.where("n > 0").select("node", "n", "rare").mapInPandas(choose, "key long, node long, n long, place long")
+    return materialize(found.join(spread, "key").distinct(), "unsettled-grams")
 
 
-def link_nodes(grams: DataFrame, docs: DataFrame, order: GramOrder, width: int, percent: int) -> DataFrame:
+def link_nodes(sketches: DataFrame, docs: DataFrame, order: GramOrder, width: int, percent: int) -> DataFrame:
     """(node, component) of all nodes that are similar to another node."""
-    nodes = grams.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("inner").alias("inner"), F.min("_id").alias("_id"), F.first("rare").alias("rare"))
-    postings = nodes.select("node", "n", "inner", F.posexplode("rare").alias("place", "gram"))
-    shared = postings.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1").select("gram")
-    postings = materialize(postings.join(shared, "gram").select("gram", "node", "n", (F.col("place") < F.col("inner")).alias("inner")), "rare-grams")
-    wanted = postings.select("node").distinct().join(nodes.select("node", "_id"), "node")
-    fragments = materialize(gram_fragments(docs.join(wanted, "_id").select("node", "_text"), order, width), "gram-fragments")
-
-    fits, links, parts = similar_sizes(percent), None, None
-    for turn in range(ANCHOR_ROUNDS + 1):
-        rest = postings
-        if parts is not None:
-            # An n-gram whose sets are all in one component has nothing left to tell.
-            rest = postings.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            spread = rest.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
-            rest = materialize(rest.join(spread, "gram"), "rare-grams")
-        else:
-            rest = rest.withColumn("component", F.col("node"))
-        if turn < ANCHOR_ROUNDS:
-            # The set that comes first by a hash is the anchor of all sets with the n-gram; each set tries the anchor it shares most with.
-            first = F.min(F.struct(F.xxhash64("component", F.lit(turn)), F.xxhash64("node", F.lit(turn)), "node", "n", "component"))
-            anchors = rest.groupBy("gram").agg(first.alias("first")).select("gram", "first.node", "first.n", "first.component").toDF("gram", "b", "nb", "cb")
-            tries = rest.join(anchors, "gram").where((F.col("component") != F.col("cb")) & fits(F.col("n"), F.col("nb")))
-            best = tries.groupBy(F.col("node").alias("a"), F.col("n").alias("na"), "b", "nb").count().groupBy("a", "na").agg(F.max_by(F.struct("b", "nb"), F.struct("count", "b")).alias("best"))
-            pairs = best.select("a", "na", "best.b", "best.nb")
-        else:
-            other = rest.select("gram", *(F.col(c).alias(c + "_b") for c in ("node", "n", "inner", "component")))
-            smaller = (F.col("n") < F.col("n_b")) | (F.col("n") == F.col("n_b")) & (F.col("node") < F.col("node_b"))
-            pairs = (rest.where("inner").join(other, "gram").where(smaller & (F.col("component") != F.col("component_b")) & fits(F.col("n"), F.col("n_b")))
-                     .select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("node_b").alias("b"), F.col("n_b").alias("nb")).distinct())
+    def fits(na: Column, nb: Column) -> Column:
+        return F.least(na, nb) * 100 >= F.greatest(na, nb) * percent
+
+    def join_similar(pairs: DataFrame) -> None:
+        """Verify pairs and merge the components they link."""
+        nonlocal parts
+        pairs = materialize(pairs, "candidate-pairs")
+        ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+        fragments = materialize(gram_fragments(docs, order, width, materialize(ends.join(ids, "node"), "candidate-sets")), "gram-fragments")
         found = materialize(verified(pairs, fragments, percent), "similar-sets")
-        if found.isEmpty():
-            if turn == ANCHOR_ROUNDS:
-                break
-            continue
-        links = found if parts is None else found.unionByName(parts.toDF("a", "b"))
-        parts = materialize(connected_components(links), "set-components")
-    return parts if parts is not None else postings.select("node", F.col("node").alias("component")).limit(0)
+        if not found.isEmpty():
+            parts = materialize(connected_components(found.unionByName(parts.toDF("a", "b"))), "set-components")
+
+    ids = sketches.where("n > 0").groupBy("node").agg(F.min("_id").alias("_id"))
+    parts = sketches.sparkSession.createDataFrame([], "node long, component long")
+    hashes = sketches.where("n > 0").select("node", "n", F.explode("hashes").alias("key")).distinct()
+    join_similar(anchor_pairs(hashes.withColumn("component", F.col("node")), fits))
+    rest = unsettled_grams(sketches, parts)
+    join_similar(anchor_pairs(with_component(rest, parts), fits))
+    left = with_component(rest, parts)
+    left = materialize(left.join(spread_keys(left), "key"), "unsettled-grams")
+    other = left.select("key", *(F.col(c).alias(c + "_b") for c in ("node", "n", "place", "component")))
+    # Sets that have ``need`` n-grams in common have one among the first size - need + 1 of each.
+    need = F.ceil((F.col("n") + F.col("n_b")) * percent / (100 + percent))
+    early = (F.col("place") <= F.col("n") - need) & (F.col("place_b") <= F.col("n_b") - need)
+    apart = (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b"))
+    join_similar(left.join(other, "key").where(apart & early & fits(F.col("n"), F.col("n_b")))
+                 .select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("node_b").alias("b"), F.col("n_b").alias("nb")).distinct())
+    return parts
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
@@ -174,9 +213,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     order = GramOrder(bucket_loads(docs, width))
-    grams = materialize(rare_grams(docs, order, width, percent), "set-signatures")
-    parts = link_nodes(grams, docs, order, width, percent)
-    own = grams.select("_id", "n", "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sketches = materialize(set_sketches(docs, order, width, percent), "set-sketches")
+    parts = link_nodes(sketches, docs, order, width, percent)
+    own = with_component(sketches.select("_id", "n", "node"), parts)
     smallest = own.where("n > 0").groupBy("component").agg(F.min("_id").alias("smallest"))
     return own.join(smallest, "component", "left").select(
         F.col("_id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("_id")).alias("component_id"))
