@@ -60,3 +60,27 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class WorkTables:
+    """Tables that only one block of work needs; leaving the block removes the folder it made for them.
+
+    What the block returns must not read them any more: write it with ``materialize`` first.
+    """
+
+    def __init__(self, spark: SparkSession, name: str = "work"):
+        self.spark, self.path, self.count = spark, new_work_dir(spark, name), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a table of this block and read it back."""
+        self.count += 1
+        path = f"{self.path}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
