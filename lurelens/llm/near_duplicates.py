@@ -24,7 +24,7 @@ from lurelens.llm.components import connected_components
 from lurelens.llm.key_filter import KeyFilter
 from lurelens.llm.shingles import mix, shingle_hashes
 from lurelens.llm.words import text_slices
-from lurelens.sources.tables import materialize, read_table
+from lurelens.sources.tables import WorkTables, materialize, read_table
 
 BUCKETS = 1 << 16
 FRAGMENTS = 4
@@ -93,7 +93,7 @@ def set_sketches(docs: DataFrame, order: GramOrder, width: int, percent: int) ->
 
 
 def gram_fragments(docs: DataFrame, order: GramOrder, width: int, nodes: DataFrame) -> DataFrame:
-    """(node, fragment, grams) of the sets in ``nodes`` (node, _id): one text is read again for each."""
+    """(node, fragment, grams) of the sets in ``nodes`` (node, _id), whose texts are read again, and of a few others."""
     wanted = KeyFilter(nodes.select(F.xxhash64("_id").alias("key")), "key")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,15 +102,12 @@ def gram_fragments(docs: DataFrame, order: GramOrder, width: int, nodes: DataFra
                 key, first, node = order.sets(part["_text"].tolist(), width)
                 fragment = order.fragment[(key >> 48).astype(np.int64)]
                 rows = []
-                for a, b, found, own in zip(first[:-1], first[1:], node, part["_id"], strict=True):
+                for a, b, found in zip(first[:-1], first[1:], node, strict=True):
                     at = a + np.searchsorted(fragment[a:b], np.arange(FRAGMENTS + 1))
-                    rows += [(found, own, f, key[x:y].view(np.int64)) for f, (x, y) in enumerate(zip(at[:-1], at[1:], strict=True)) if y > x]
-                yield pd.DataFrame(rows, columns=["node", "_id", "fragment", "grams"])
+                    rows += [(found, f, key[x:y].view(np.int64)) for f, (x, y) in enumerate(zip(at[:-1], at[1:], strict=True)) if y > x]
+                yield pd.DataFrame(rows, columns=["node", "fragment", "grams"])
 
-    kind = docs.schema["_id"].dataType.simpleString()
-    read = docs.withColumn("key", F.xxhash64("_id")).mapInPandas(cut, f"node long, _id {kind}, fragment int, grams array<long>")
-    # Rows that repeat an id and a text would count twice.
-    return read.join(nodes, ["node", "_id"]).dropDuplicates(["node", "fragment"]).select("node", "fragment", "grams")
+    return docs.withColumn("key", F.xxhash64("_id")).mapInPandas(cut, "node long, fragment int, grams array<long>")
 
 
 def verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -118,8 +115,10 @@ def verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     left = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("ga"))
     right = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("gb"))
     by_fragment = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
-    partial = by_fragment.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("common"))
-    total = partial.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
+    partial = by_fragment.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select("a", "b", "na", "nb", "fragment", F.size(F.array_intersect("ga", "gb")).alias("common"))
+    # A set whose document is stored twice comes twice, so each fragment counts once.
+    once = partial.groupBy("a", "b", "na", "nb", "fragment").agg(F.max("common").alias("common"))
+    total = once.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
     return total.where(F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent).select("a", "b")
 
 
@@ -176,10 +175,11 @@ def link_nodes(sketches: DataFrame, docs: DataFrame, order: GramOrder, width: in
     def join_similar(pairs: DataFrame) -> None:
         """Verify pairs and merge the components they link."""
         nonlocal parts
-        pairs = materialize(pairs, "candidate-pairs")
-        ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-        fragments = materialize(gram_fragments(docs, order, width, materialize(ends.join(ids, "node"), "candidate-sets")), "gram-fragments")
-        found = materialize(verified(pairs, fragments, percent), "similar-sets")
+        with WorkTables(docs.sparkSession, "candidates") as work:
+            pairs = work.store(pairs)
+            ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+            fragments = work.store(gram_fragments(docs, order, width, ends.join(ids, "node")))
+            found = materialize(verified(pairs, fragments, percent), "similar-sets")
         if not found.isEmpty():
             parts = materialize(connected_components(found.unionByName(parts.toDF("a", "b"))), "set-components")
 
@@ -213,9 +213,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     order = GramOrder(bucket_loads(docs, width))
-    sketches = materialize(set_sketches(docs, order, width, percent), "set-sketches")
-    parts = link_nodes(sketches, docs, order, width, percent)
-    own = with_component(sketches.select("_id", "n", "node"), parts)
+    with WorkTables(docs.sparkSession, "set-sketches") as work:
+        sketches = work.store(set_sketches(docs, order, width, percent))
+        parts = link_nodes(sketches, docs, order, width, percent)
+        own = materialize(with_component(sketches.select("_id", "n", "node"), parts), "document-sets")
     smallest = own.where("n > 0").groupBy("component").agg(F.min("_id").alias("smallest"))
     return own.join(smallest, "component", "left").select(
         F.col("_id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("_id")).alias("component_id"))
