@@ -28,6 +28,7 @@ from lurelens.sources.tables import WorkTables, materialize, read_table
 
 BUCKETS = 1 << 16
 FRAGMENTS = 4
+BITMAP_WORDS = 16  # of 64 bits, per fragment
 MIN_HASHES = 8
 
 
@@ -101,25 +102,39 @@ def gram_fragments(docs: DataFrame, order: GramOrder, width: int, nodes: DataFra
             for part in text_slices(batch[wanted.may_hold(batch["key"].to_numpy())], "_text", 1_000_000):
                 key, first, node = order.sets(part["_text"].tolist(), width)
                 fragment = order.fragment[(key >> 48).astype(np.int64)]
-                rows = []
-                for a, b, found in zip(first[:-1], first[1:], node, strict=True):
-                    at = a + np.searchsorted(fragment[a:b], np.arange(FRAGMENTS + 1))
-                    rows += [(found, f, key[x:y].view(np.int64)) for f, (x, y) in enumerate(zip(at[:-1], at[1:], strict=True)) if y > x]
-                yield pd.DataFrame(rows, columns=["node", "fragment", "grams"])
+                # Texts and fragments number the rows; each has its n-grams and a bitmap of them.
+                row = np.repeat(np.arange(len(part)), np.diff(first)) * FRAGMENTS + fragment
+                bits = np.zeros((len(part) * FRAGMENTS, BITMAP_WORDS * 64), bool)
+                bits[row, (key % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
+                ends = np.searchsorted(row, np.arange(len(bits) + 1))
+                keys = key.view(np.int64)
+                yield pd.DataFrame({"node": np.repeat(node, FRAGMENTS), "fragment": np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(part)),
+                                    "bits": list(np.packbits(bits, axis=1).view(np.int64)), "grams": [keys[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]})
+
+    return docs.withColumn("key", F.xxhash64("_id")).mapInPandas(cut, "node long, fragment int, bits array<long>, grams array<long>")
+
+
+def count_by_fragment(pairs: DataFrame, fragments: DataFrame, column: str, count: Callable) -> DataFrame:
+    """``pairs`` with ``total``: what ``count`` gives for a pair's values of ``column`` in each fragment, summed."""
+    left, right = (fragments.select(F.col("node").alias(end), "fragment", F.col(column).alias(f"of_{end}")) for end in ("a", "b"))
+    split = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+    partial = split.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).withColumn("count", count(F.col("of_a"), F.col("of_b")))
+    # A set whose document is stored twice comes twice, so each fragment counts once.
+    once = partial.groupBy("a", "b", "na", "nb", "fragment").agg(F.max("count").alias("count"))
+    return once.groupBy("a", "b", "na", "nb").agg(F.sum("count").alias("total"))
 
-    return docs.withColumn("key", F.xxhash64("_id")).mapInPandas(cut, "node long, fragment int, grams array<long>")
 
+def verified(pairs: DataFrame, fragments: DataFrame, percent: int, work: WorkTables) -> DataFrame:
+    """The pairs (a, b, na, nb) that are similar: partial overlaps by fragment, summed per pair.
 
-def verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, na, nb) that are similar: partial overlaps by fragment, summed per pair."""
-    left = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("ga"))
-    right = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("gb"))
-    by_fragment = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
-    partial = by_fragment.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select("a", "b", "na", "nb", "fragment", F.size(F.array_intersect("ga", "gb")).alias("common"))
-    # A set whose document is stored twice comes twice, so each fragment counts once.
-    once = partial.groupBy("a", "b", "na", "nb", "fragment").agg(F.max("common").alias("common"))
-    total = once.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
-    return total.where(F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent).select("a", "b")
+    Bits in which two bitmaps differ are n-grams that only one set has. Where these
+    alone are too many, the pair is out before any n-gram is sent.
+    """
+    both = F.col("na") + F.col("nb")
+    differing = count_by_fragment(pairs, fragments, "bits", lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n))
+    possible = work.store(differing.where(F.col("total") * (100 + percent) <= both * (100 - percent)).drop("total"))
+    common = count_by_fragment(possible, fragments, "grams", lambda a, b: F.size(F.array_intersect(a, b)))
+    return common.where(F.col("total") * 100 >= (both - F.col("total")) * percent).select("a", "b")
 
 
 def anchor_pairs(keyed: DataFrame, fits: Callable) -> DataFrame:
@@ -179,7 +194,7 @@ def link_nodes(sketches: DataFrame, docs: DataFrame, order: GramOrder, width: in
             pairs = work.store(pairs)
             ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
             fragments = work.store(gram_fragments(docs, order, width, ends.join(ids, "node")))
-            found = materialize(verified(pairs, fragments, percent), "similar-sets")
+            found = materialize(verified(pairs, fragments, percent, work), "similar-sets")
         if not found.isEmpty():
             parts = materialize(connected_components(found.unionByName(parts.toDF("a", "b"))), "set-components")
 
