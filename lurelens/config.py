@@ -92,13 +92,9 @@ BURST_MIN_POSTS = 100
 CONFIDENT_CLUSTER_RISK = 0.65
 CONFIDENT_CLUSTER_CONFIDENCE = 0.80
 
-# Top-level domains recognised by the link pattern, in the order they are tried.
-LINK_SUFFIXES = (
-    "com", "net", "org", "io", "ai", "co", "edu", "gov", "me", "ly", "ee", "xyz", "site",
-    "online", "top", "link", "app", "dev", "finance", "biz", "info", "shop", "live", "click",
-    "ru", "uk", "tr", "de", "fr", "es", "it", "br", "in", "jp", "cn", "kr", "au", "ca",
-)
-LINK_PATTERN = r"https?://|www\.|[A-Za-z0-9.-]+\.(?:" + "|".join(LINK_SUFFIXES) + ")"
+# Links: a scheme, "www." or a domain with a known ending.
+LINK_PATTERN = (r"https?://|www\.|[A-Za-z0-9.-]+\.(?:com|net|org|io|ai|co|edu|gov|me|ly|ee|xyz|site|online|top|link|app|dev|finance|biz|info|shop|live|click|"
+                r"ru|uk|tr|de|fr|es|it|br|in|jp|cn|kr|au|ca)")
 
 # Letters that case folding leaves alone but matching treats as their ASCII base
 # (Turkish dotless i and the Turkish letters with cedilla, breve and diaeresis).

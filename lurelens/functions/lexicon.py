@@ -98,28 +98,25 @@ def in_list(col: Column, terms) -> Column:
 
 
 _WORD = re.compile(r"[a-z0-9_]")
-_NON_WORD_NON_SPACE = "[^a-z0-9_\\s]"
-_BARRIER = "\u0001"
+_PUNCTUATION = r"([^a-z0-9_\s])"
 
 
 def _canonical_py(text: str) -> str:
-    s = re.sub(r"[^a-z0-9_\s]", _BARRIER, text.lower())
-    s = re.sub(r"[ \t\n\x0b\f\r]+", " ", s)
-    return " " + s.replace(_BARRIER, " " + _BARRIER + " ") + " "
+    s = re.sub(r"[ \t\n\x0b\f\r]+", " ", text.lower())
+    return " " + re.sub(_PUNCTUATION, r" \1 ", s) + " "
 
 
 def canonical_words(folded: Column) -> Column:
     """Folded text recast so that whole-word phrase matching becomes substring search.
 
-    Lower-case; every character that is neither a word character [a-z0-9_] nor
-    white space becomes a padded barrier; white-space runs become one space; the
-    text is framed by spaces. A phrase made the same way (without its frame
-    spaces trimmed) then occurs as a substring exactly where the whole-word regex
-    would match. One linear pass per row instead of one regex scan per phrase.
+    Lower-case; white-space runs become one space; every character that is neither a
+    word character [a-z0-9_] nor white space is padded with spaces; the text is framed
+    by spaces. A phrase made the same way then occurs as a substring exactly where the
+    whole-word regex would match. One linear pass per row instead of one regex scan per
+    phrase.
     """
-    s = F.regexp_replace(F.lower(folded), _NON_WORD_NON_SPACE, _BARRIER)
-    s = F.regexp_replace(s, r"\s+", " ")
-    return F.concat(F.lit(" "), F.replace(s, F.lit(_BARRIER), F.lit(" " + _BARRIER + " ")), F.lit(" "))
+    s = F.regexp_replace(F.regexp_replace(F.lower(folded), r"\s+", " "), _PUNCTUATION, " $1 ")
+    return F.concat(F.lit(" "), s, F.lit(" "))
 
 
 def _needs_regex(phrase: str) -> bool:

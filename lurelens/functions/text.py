@@ -17,8 +17,11 @@ from lurelens.functions.unicode_fold import WHITE_SPACE_CLASS, collapse_white_sp
 RAW_HASHTAG = r"#[\p{L}\p{N}_]+"
 RAW_MENTION = r"@[\p{L}\p{N}_]+"
 # Link pattern, case-insensitive with Unicode case folding.
-LINK_REGEX_RAW = "(?iu)(?:" + LINK_PATTERN + ")"
-LINK_REGEX_ASCII = "(?i)(?:" + LINK_PATTERN + ")"
+# A domain can only start where a run of domain characters does, or where the last link
+# ended; saying so keeps the search linear in a long unbroken word.
+LINEAR_LINK_PATTERN = LINK_PATTERN.replace("|[A-Za-z0-9.-]+", r"|(?:\G|(?<![A-Za-z0-9.-]))[A-Za-z0-9.-]+")
+LINK_REGEX_RAW = "(?iu)(?:" + LINEAR_LINK_PATTERN + ")"
+LINK_REGEX_ASCII = "(?i)(?:" + LINEAR_LINK_PATTERN + ")"
 # Token patterns.
 WORD_TOKEN = r"[A-Za-z0-9_$#@']+"
 CONTENT_TOKEN = r"[A-Za-z0-9_']+"

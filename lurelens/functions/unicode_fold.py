@@ -95,9 +95,7 @@ def fold_text(col: Column) -> Column:
     lookup = map_literal(multi)
     # Split only around the multi-character code points, so a long text with one
     # ligature costs a handful of map lookups rather than one per character.
-    # Split only around the multi-character code points, so a long text with one
-    # ligature costs a handful of map lookups rather than one per character.
-    pieces = F.regexp_extract_all(single, F.lit(f"(?s){multi_class}|(?:(?!{multi_class}).)+"), F.lit(0))
+    pieces = F.regexp_extract_all(single, F.lit(f"{multi_class}|[^{multi_class[1:]}+"), F.lit(0))
     expanded = F.array_join(F.transform(pieces, lambda p: F.coalesce(F.element_at(lookup, p), p)), "")
     expanded = F.when(single.rlike(multi_class), expanded).otherwise(single)
     ascii_only = F.regexp_replace(expanded, "[^\\x00-\\x7F]+", "")

@@ -1,23 +1,14 @@
-"""Joins against profile tables, broadcasting only sides of a checked size."""
+"""Joins against profile tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest profile table (rows) shipped to every executor. Profiles are narrow
-# (tens of bytes per row), so this bounds a broadcast at a few hundred MB.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def join_profile(left: DataFrame, right: DataFrame, on: str, how: str = "left",
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_profile(left: DataFrame, right: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join ``left`` to a one-row-per-key profile table.
 
-    The profile is broadcast when its row count, checked at run time, is below
-    ``max_broadcast_rows``; otherwise a shuffled join is used and adaptive
-    execution splits hot keys (one busy author or narrative) across tasks.
+    Spark broadcasts the profile if its size in bytes allows; otherwise the join is
+    shuffled and adaptive execution splits hot keys (one busy author or narrative).
     """
-    if right.count() <= max_broadcast_rows:
-        return left.join(F.broadcast(right), on, how)
     return left.join(right, on, how)

@@ -47,6 +47,11 @@ def _rate(num: Column, den: Column) -> Column:
     return num / F.greatest(den, F.lit(1))
 
 
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def _ranked(df: DataFrame, order: list[Column], top: int | None) -> DataFrame:
     if top is not None:
         df = df.orderBy(*order).limit(top)
@@ -144,7 +149,7 @@ def platform_index(scored: DataFrame, top: int | None = None) -> DataFrame:
 
 def hourly_risk(scored: DataFrame) -> DataFrame:
     """Per UTC hour of posting (undated posts left out)."""
-    agg = scored.filter(F.col("date_ts").isNotNull()).groupBy(F.date_trunc("hour", "date_ts").alias("hour")).agg(
+    agg = scored.filter(F.col("date_ts").isNotNull()).groupBy(utc_hour(F.col("date_ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(suspicious()).alias("suspicious_posts"),
         F.count_if(high()).alias("high_posts"), F.avg("risk_score").alias("avg_risk"))
     return agg.withColumn("suspicious_share", _rate(F.col("suspicious_posts"), F.col("posts"))).orderBy("hour")
@@ -189,7 +194,8 @@ def risk_funnel(scored: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 
 def reason_breakdown(scored: DataFrame, codes_col: str = "reason_codes", where: Column | None | str = "high",
-                     exclude=("LOW_CONTENT_RISK", "LOW_OVERALL_RISK"), top: int = 14) -> DataFrame:
+                     exclude: tuple[str, ...] = (), top: int | None = None) -> DataFrame:
+    """How many rows carry each reason code, most frequent first."""
     where = high() if isinstance(where, str) else where
     rows = scored if where is None else scored.filter(where)
     ex = rows.select(F.explode(codes_col).alias("reason_code"))
@@ -237,18 +243,17 @@ def score_histogram(scored: DataFrame, bins: int = 40, score_col: str = "risk_sc
 
 
 def risk_heatmap(scored: DataFrame, top: int = 12) -> DataFrame:
-    """Suspicious counts for the top languages (rows) by the top platforms (columns),
-    both ranked by suspicious posts, zero-filled. The platform list (at most
-    ``top`` names) is read once to name the pivot columns."""
-    susp = scored.filter(suspicious())
-    langs = susp.groupBy("language").count().orderBy(F.col("count").desc(), "language").limit(top).select("language")
-    plats = [r["platform_domain"] for r in
-             susp.groupBy("platform_domain").count().orderBy(F.col("count").desc(), "platform_domain").limit(top)
-             .select("platform_domain").collect()]
-    rows = susp.join(F.broadcast(langs), "language", "left_semi")  # at most ``top`` keys
-    grid = rows.groupBy("language").pivot("platform_domain", plats).agg(F.count(F.lit(1)))
-    grid = langs.join(grid, "language", "left")
-    return grid.select("language", *[F.coalesce(F.col(f"`{p}`"), F.lit(0)).alias(p) for p in plats]).orderBy("language")
+    """Suspicious posts for each pair of the top languages and top platforms, zeros included:
+    one row (language, platform_domain, suspicious_posts) per pair, both ranked by suspicious posts."""
+    counts = scored.filter(suspicious()).groupBy("language", "platform_domain").agg(F.count(F.lit(1)).alias("n"))
+
+    def leading(column: str) -> DataFrame:
+        return counts.groupBy(column).agg(F.sum("n").alias("_n")).orderBy(F.col("_n").desc(), column).limit(top).select(column)
+
+    grid = leading("language").crossJoin(leading("platform_domain"))  # at most ``top`` rows each
+    pairs = counts.select(F.col("language").alias("_l"), F.col("platform_domain").alias("_p"), "n")
+    return (grid.join(pairs, F.col("language").eqNullSafe(F.col("_l")) & F.col("platform_domain").eqNullSafe(F.col("_p")), "left")
+            .select("language", "platform_domain", F.coalesce("n", F.lit(0)).alias("suspicious_posts")).orderBy("language", "platform_domain"))
 
 
 def _contribution_table(df: DataFrame, items: list[tuple[str, str, str, Column]]) -> DataFrame:

@@ -85,7 +85,7 @@ class Corpus:
     @functools.cached_property
     def features_stored(self) -> DataFrame:
         """``features`` materialised once as Parquet for jobs that read it several times."""
-        return materialize(self.features, "features")
+        return materialize(self.features.drop("folded_text"), "features")
 
     def store_features(self) -> DataFrame:
         """Materialise the features now, so every later stage reads the stored table."""

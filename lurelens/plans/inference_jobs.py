@@ -17,6 +17,7 @@ from lurelens.plans.corpus import Corpus, cached_vocabulary
 from lurelens.plans.training import ensure_context, train_text_model
 from lurelens.sources import uploads as U
 from lurelens.sources.stores import save_model
+from lurelens.sources.stores import ScoringContext
 from lurelens.sources.tables import materialize, new_work_dir, read_table
 
 
@@ -114,8 +115,12 @@ def score_text_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- scenarios --------------------------------------------------------------
 
 def scenario_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each scenario text and check its band, with the saved context of the corpus."""
+    return scenario_results(spark, data_dir, ensure_context(spark, data_dir))
+
+
+def scenario_results(spark: SparkSession, data_dir: str, ctx: ScoringContext) -> DataFrame:
     """Score each scenario text (text only) and check its band against the expectation."""
-    ctx = ensure_context(spark, data_dir)
     sc = read_table(spark, data_dir, "scenarios")
     scored = score_new_posts(sc.select("scenario_id", "category", "expected_behavior", "text"), ctx,
                              _vocab(spark, data_dir))
@@ -145,14 +150,21 @@ def _role_table(cells: DataFrame) -> DataFrame:
     return roles.groupBy("file_id").pivot("role", list(ROLE_ORDER)).agg(F.first("column_index"))
 
 
-def upload_rows(cells: DataFrame, mode: str) -> DataFrame:
+def upload_rows(cells: DataFrame, mode: str, text_column: str | None = None, defaults: dict[str, str] | None = None) -> DataFrame:
     """Inference rows from parsed cells.
 
     ``column``: files with a text column; one row per data record, text and
     metadata from the role columns. ``cells``: one row per non-empty cell outside
     the id and metadata columns, no per-row metadata. ``auto``: column mode where
-    a text column exists, cell mode elsewhere."""
+    a text column exists, cell mode elsewhere.
+
+    ``text_column`` names the text column instead of its aliases; files without it have
+    none. ``defaults`` fill metadata that a row lacks: language, url, author_hash, date
+    or english_keywords."""
     roles = _role_table(cells)
+    if text_column is not None:
+        named = cells.filter((F.col("source_row") == 0) & (F.col("column_name") == text_column)).groupBy("file_id").agg(F.min("column_index").alias("text"))
+        roles = roles.drop("text").join(named, "file_id", "left")
     data = U.data_cells(cells).join(roles, "file_id")
     data = data.withColumn("_v", unicode_trim(F.col("value")))
 
@@ -188,22 +200,20 @@ def upload_rows(cells: DataFrame, mode: str) -> DataFrame:
                          F.col("_v").alias("text"), blank_null(F.col("_id")).alias("test_id"),
                          *[F.lit(None).cast("string").alias(c) for c in
                            ("language", "url", "author_hash", "date", "english_keywords")]))
-    if mode == "column":
-        return column_rows
-    if mode == "cells":
-        return cell_rows
-    return column_rows.unionByName(cell_rows)
+    rows = column_rows if mode == "column" else cell_rows if mode == "cells" else column_rows.unionByName(cell_rows)
+    return rows.withColumns({c: F.coalesce(c, F.lit(v)) for c, v in (defaults or {}).items()})
 
 
-def _score_uploads(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+def _score_uploads(spark: SparkSession, data_dir: str, mode: str, **options) -> DataFrame:
     ctx = ensure_context(spark, data_dir)
-    rows = upload_rows(parsed_uploads(spark, data_dir), mode)
+    rows = upload_rows(parsed_uploads(spark, data_dir), mode, **options)
     scored = score_new_posts(rows, ctx, _vocab(spark, data_dir))
     return flat_predictions(scored, ["file_id", "test_id", "source_row", "source_column"])
 
 
-def score_table_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _score_uploads(spark, data_dir, "column")
+def score_table_rows_job(spark: SparkSession, data_dir: str, text_column: str | None = None, defaults: dict[str, str] | None = None) -> DataFrame:
+    """Score the text column of every uploaded table; the options are those of ``upload_rows``."""
+    return _score_uploads(spark, data_dir, "column", text_column=text_column, defaults=defaults)
 
 
 def score_all_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,8 +296,13 @@ def score_csv_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_submission_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return submission(_score_uploads(spark, data_dir, "auto")).drop("source_column")
+    """Write the submission of all uploaded files as CSV and read it back."""
+    rows = submission(_score_uploads(spark, data_dir, "auto")).drop("source_column")
+    out = new_work_dir(spark, "submission")
+    options = {"header": True, "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.options(**options).csv(out)
+    return spark.read.options(multiLine=True, **options).schema(rows.schema).csv(out)
 
 
 def batch_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch_summary(_score_uploads(spark, data_dir, "auto"))
+    return batch_summary(materialize(_score_uploads(spark, data_dir, "auto"), "upload_predictions"))

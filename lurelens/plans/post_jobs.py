@@ -13,16 +13,11 @@ from lurelens.config import PREVIEW_DEFAULT
 from lurelens.functions.text import platform_domain as platform_domain_col
 from lurelens.functions.text import text_preview as text_preview_col
 from lurelens.functions.unicode_fold import unicode_trim
-from lurelens.plans.corpus import Corpus, shuffle_partitions
+from lurelens.plans.corpus import Corpus
 from lurelens.sources import posts as P
 from lurelens.sources.tables import new_work_dir, read_table
 
 
-def _distinct_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = P.conform_raw_posts(read_table(spark, data_dir, "posts"))
-    return raw.repartition(shuffle_partitions(spark), "post_id").dropDuplicates(["post_id"])
-
-
 def prepare_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned scoring input (one row per post_id) and return it."""
     out = new_work_dir(spark, "prepared_posts")
@@ -39,11 +34,13 @@ def sample_posts_job(spark: SparkSession, data_dir: str, n: int = 200000, seed:
 
 
 def platform_domain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _distinct_raw(spark, data_dir).select("post_id", "url", platform_domain_col(F.col("url")).alias("platform_domain"))
+    raw = P.conform_raw_posts(read_table(spark, data_dir, "posts"))
+    return raw.select("post_id", "url", platform_domain_col(F.col("url")).alias("platform_domain")).dropDuplicates(["post_id"])
 
 
 def text_preview_job(spark: SparkSession, data_dir: str, limit: int = PREVIEW_DEFAULT) -> DataFrame:
-    return _distinct_raw(spark, data_dir).select("post_id", text_preview_col(F.col("original_text"), limit).alias("preview"))
+    raw = P.conform_raw_posts(read_table(spark, data_dir, "posts"))
+    return raw.select("post_id", text_preview_col(F.col("original_text"), limit).alias("preview")).dropDuplicates(["post_id"])
 
 
 def _features(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:

@@ -47,7 +47,9 @@ def export_scored_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the scored export (fixed columns, 350-character preview, highest risk first) as CSV."""
     view = R.export_view(Corpus(spark, data_dir).scored_view).orderBy(F.col("risk_score").desc(), F.col("post_id"))
     out = new_work_dir(spark, "scored_export")
-    csv_options = {"header": True, "quote": '"', "escape": '"'}
+    # Nulls, empty texts, outer spaces and microseconds all survive the round trip.
+    csv_options = {"header": True, "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+                   "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     view.write.options(**csv_options).mode("overwrite").csv(out)
     return spark.read.options(multiLine=True, **csv_options).schema(view.schema).csv(out)
 
@@ -240,6 +242,8 @@ def corpus_scoring_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Score the whole posts table, build and save author and cluster profiles, train
     and save the text model, and write every report. Returns a manifest of
     (artifact, rows, path)."""
+    from lurelens.plans.inference_jobs import scenario_results
+
     corpus = Corpus(spark, data_dir)
     out = output_dir or new_work_dir(spark, "corpus_run")
     corpus.store_features()
@@ -274,7 +278,7 @@ def corpus_scoring_run(spark: SparkSession, data_dir: str, output_dir: str | Non
         "band_distribution": R.band_distribution(s),
         "leaderboards": R.leaderboards(s),
         "top_risk_posts": R.top_risk_posts(s),
-        "evidence_scorecard": evidence_scorecard(corpus, None),
+        "evidence_scorecard": evidence_scorecard(corpus, scenario_results(spark, data_dir, stores.load_context(spark, out))),
     }
     manifest = []
     for name, df in reports.items():

@@ -36,6 +36,17 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder, in whatever store it lies."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared folder for one job's outputs."""
     return f"{shared_dir(spark)}/lurelens/{name}-{uuid.uuid4().hex[:12]}"

@@ -12,6 +12,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import chain, islice, zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from lurelens.functions.unicode_fold import fold_char
 
 CELL_SCHEMA = "file_id long, source_row int, column_index int, column_name string, value string"
 SEPARATORS = (",", ";", "\t")
+CHUNK_CELLS = 50_000
 
 
 def column_key(name: str) -> str:
@@ -55,6 +57,7 @@ def parse_body(body: str, sep: str, no_header: bool) -> tuple[list[str], list[li
         body = body[1:]
     if sep == "auto":
         sep = guess_separator(body.splitlines()[0] if body else "")
+    csv.field_size_limit(max(csv.field_size_limit(), len(body) + 1))
     reader = csv.reader(io.StringIO(body, newline=""), delimiter=sep, quotechar='"', doublequote=True)
     records = [r for r in reader if r]
     if no_header:
@@ -71,27 +74,25 @@ def parse_body(body: str, sep: str, no_header: bool) -> tuple[list[str], list[li
     return header, data
 
 
+def file_cells(file_id: int, sep: str, no_header: bool, body: str) -> Iterator[tuple]:
+    """Cells of one file in the order of CELL_SCHEMA. A file without columns still declares itself, with column 0."""
+    names, records = parse_body(body or "", sep or ",", bool(no_header))
+    width = max([len(names), *map(len, records)])
+    names = names + [str(i) for i in range(len(names), width)]
+    yield from ((file_id, 0, i, name, None) for i, name in enumerate(names, start=1))
+    if not names:
+        yield file_id, 0, 0, None, None
+    for row, record in enumerate(records, start=1):
+        yield from ((file_id, row, i, name, value) for i, (name, value) in enumerate(zip_longest(names, record, fillvalue=""), start=1))
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {"file_id": [], "source_row": [], "column_index": [], "column_name": [], "value": []}
-        for file_id, sep, no_header, body in zip(pdf["file_id"], pdf["sep"], pdf["no_header"], pdf["body"]):
-            names, records = parse_body(body or "", sep or ",", bool(no_header))
-            width = max([len(names)] + [len(r) for r in records])
-            names = names + [str(i) for i in range(len(names), width)]
-            for ci, name in enumerate(names, start=1):
-                out["file_id"].append(file_id)
-                out["source_row"].append(0)
-                out["column_index"].append(ci)
-                out["column_name"].append(name)
-                out["value"].append(None)
-            for ri, rec in enumerate(records, start=1):
-                for ci in range(1, width + 1):
-                    out["file_id"].append(file_id)
-                    out["source_row"].append(ri)
-                    out["column_index"].append(ci)
-                    out["column_name"].append(names[ci - 1])
-                    out["value"].append(rec[ci - 1] if ci <= len(rec) else "")
-        yield pd.DataFrame(out)
+    columns = [c.split()[0] for c in CELL_SCHEMA.split(", ")]
+    for batch in batches:
+        files = zip(batch["file_id"], batch["sep"], batch["no_header"], batch["body"], strict=True)
+        cells = chain.from_iterable(file_cells(*f) for f in files)
+        while chunk := list(islice(cells, CHUNK_CELLS)):
+            yield pd.DataFrame(chunk, columns=columns)
 
 
 def parse_uploads(files: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def conform_columns(cells: DataFrame) -> DataFrame:
     aliases = cells.sparkSession.range(1).select(alias_rows.alias("a")).select("a.role", "a._key")
     matched = header.join(F.broadcast(aliases), "_key").groupBy("file_id", "role").agg(
         F.min_by("column_name", "column_index").alias("column_name"), F.min("column_index").alias("column_index"))
-    files = header.groupBy("file_id").agg(F.count(F.lit(1)).alias("_ncols"),
+    files = header.groupBy("file_id").agg(F.count_if(F.col("column_index") > 0).alias("_ncols"),
                                           F.min_by("column_name", "column_index").alias("_first"))
     roles = files.select("file_id", "_ncols", "_first",
                          F.explode(F.array(*[F.lit(r) for r in ROLE_ORDER])).alias("role"))
