@@ -1,4 +1,4 @@
-"""A fixed-size filter over 64-bit keys that travels to the tasks with their code."""
+"""Fixed-size filters over 64-bit keys, for numpy code and for column expressions."""
 
 from __future__ import annotations
 
@@ -26,3 +26,18 @@ class KeyFilter:
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         slot = (keys.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
         return (self.bits.reshape(-1)[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def keep_possible(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in ``keys``, in column functions alone.
+
+    An exact join on ``column`` should follow; it then shuffles only what may match. The
+    filter is a table of at most 2^BITS / 64 rows of one word each (16 MB), so it can
+    always be broadcast.
+    """
+    slot = F.shiftrightunsigned(F.col(column), 64 - BITS)
+    place = F.shiftright(slot, 6).cast("int")
+    words = (keys.select(place.alias("_word"), slot.bitwiseAND(63).cast("int").alias("_bit"))
+             .groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits")))
+    held = rows.withColumn("_word", place).withColumn("_bit", slot.bitwiseAND(63).cast("int")).join(F.broadcast(words), "_word")
+    return held.where("shiftrightunsigned(_bits, _bit) & 1L = 1").drop("_word", "_bit", "_bits")
