@@ -96,13 +96,13 @@ def parse_record(record: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(next(line.split(b":")[1] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")))
-    name = lambda field: unquote(fields[field][12:-1]) or None if field in fields else None
+    own, refers_to = (unquote(fields[f][12:-1]) or None if f in fields else None for f in ("WARC-Record-ID", "WARC-Refers-To"))
     revisit = fields["WARC-Type"] == "revisit"
     digest = fields["WARC-Payload-Digest"][5:] if revisit else base64.b32encode(hashlib.sha1(payload).digest()).decode()
     if not revisit and (len(payload) != size or f"sha1:{digest}" != fields["WARC-Payload-Digest"]):
         raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
-    return {"id": name("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "payload_bytes": size, "payload_digest": digest,
-            "record_type": fields["WARC-Type"], "refers_to": name("WARC-Refers-To"), "payload": None if revisit else payload}
+    return {"id": own, "url": fields.get("WARC-Target-URI"), "payload_bytes": size, "payload_digest": digest,
+            "record_type": fields["WARC-Type"], "refers_to": refers_to, "payload": None if revisit else payload}
 
 
 def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", min_revisit_bytes: int = 0) -> DataFrame:
