@@ -3,18 +3,21 @@
 Grouping is by ``author_hash``. A single account can write a large share of all
 posts, so every step is skew-safe: counts and distinct counts aggregate
 partially before the shuffle, and posting gaps are computed inside
-(author, minute) slices with only slice boundaries meeting per author.
+slices of time with only the ends of slices meeting per author.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelens.config import AUTHOR_BURST_SECONDS, AUTHOR_FEW_POSTS, AUTHOR_FEW_POSTS_FACTOR, AUTHOR_SUB_WEIGHTS
 from lurelens.operators.content import clip01
 
-GAP_SLICE_MICROS = 60 * 1_000_000
+# A minute, a day, and no slices at all.
+GAP_SLICES_MICROS = (60 * 1_000_000, 86_400 * 1_000_000, None)
 
 # The same whole-table author counts in SQL over a ``posts`` view (for checks with
 # another engine).
@@ -61,25 +64,22 @@ def author_gaps(posts: DataFrame) -> DataFrame:
     """Per author: median gap in seconds between consecutive dated posts (null
     with no gap) and the number of gaps of at most five minutes.
 
-    Gaps inside each (author, minute) slice come from a window over that slice;
-    gaps across slices come from each slice's first and last time, ordered per
-    author. Together they are exactly the consecutive gaps of the author, while
-    no task has to hold more than one slice of a busy author's posts.
+    Gaps are taken inside each minute first, then between the minutes of a day, then
+    between days, each time from the first and last post of the slices before. Together
+    they are exactly the consecutive gaps of the author, while no task has to order
+    more than one slice of a busy author's posts.
     """
     authored = posts.filter(F.col("author_hash") != "").select("author_hash", "date_ts")
-    dated = (authored.filter(F.col("date_ts").isNotNull())
-             .withColumn("_us", F.unix_micros("date_ts"))
-             .withColumn("_slice", F.floor(F.col("_us") / GAP_SLICE_MICROS)))
-    in_slice = Window.partitionBy("author_hash", "_slice").orderBy("_us")
-    inner = (dated.withColumn("_prev", F.lag("_us").over(in_slice))
-             .filter(F.col("_prev").isNotNull())
-             .select("author_hash", ((F.col("_us") - F.col("_prev")) / 1e6).alias("gap")))
-    ends = dated.groupBy("author_hash", "_slice").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
-    across = Window.partitionBy("author_hash").orderBy("_slice")
-    boundary = (ends.withColumn("_prev_last", F.lag("_last").over(across))
-                .filter(F.col("_prev_last").isNotNull())
-                .select("author_hash", ((F.col("_first") - F.col("_prev_last")) / 1e6).alias("gap")))
-    stats = inner.unionByName(boundary).groupBy("author_hash").agg(
+    spans = (authored.filter(F.col("date_ts").isNotNull())
+             .select("author_hash", F.unix_micros("date_ts").alias("_first"), F.unix_micros("date_ts").alias("_last")))
+    gaps = []
+    for width in GAP_SLICES_MICROS:
+        sliced = spans.withColumn("_slice", F.floor(F.col("_first") / width) if width else F.lit(0))
+        before = F.lag("_last").over(Window.partitionBy("author_hash", "_slice").orderBy("_first"))
+        gaps.append(sliced.withColumn("_before", before).filter(F.col("_before").isNotNull())
+                    .select("author_hash", ((F.col("_first") - F.col("_before")) / 1e6).alias("gap")))
+        spans = sliced.groupBy("author_hash", "_slice").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")).drop("_slice")
+    stats = functools.reduce(DataFrame.unionByName, gaps).groupBy("author_hash").agg(
         F.median("gap").alias("author_median_gap_seconds"),
         F.count_if(F.col("gap") <= AUTHOR_BURST_SECONDS).alias("author_burst_pairs"),
     )

@@ -22,6 +22,11 @@ from lurelens.operators.content import clip01
 EXAMPLE_CHARS = 220
 
 
+def example_text(text: Column) -> Column:
+    """The opening of a post, as clusters show it."""
+    return F.substring(unicode_trim(F.coalesce(text, F.lit(""))), 1, EXAMPLE_CHARS)
+
+
 def narrative_clusters(features: DataFrame) -> DataFrame:
     """One row per non-weak narrative signature: size, distinct authors (non-blank),
     platforms, languages and themes, first and last time, span in hours, term
@@ -34,6 +39,7 @@ def narrative_clusters(features: DataFrame) -> DataFrame:
     flag. Filtering first (or on the grouping key) would be pushed below the
     feature projections and recompute the whole text pipeline inside the filter.
     """
+    example = F.col("example_text") if "example_text" in features.columns else example_text(F.col("original_text"))
     agg = features.groupBy("narrative_signature").agg(
         F.max(F.col("is_weak").cast("int")).alias("_weak"),
         F.count(F.lit(1)).alias("cluster_size"),
@@ -45,7 +51,7 @@ def narrative_clusters(features: DataFrame) -> DataFrame:
         F.min("date_ts").alias("cluster_first_seen"),
         F.max("date_ts").alias("cluster_last_seen"),
         F.max("signature_term_count").alias("signature_term_count"),
-        F.min_by("original_text", "post_id").alias("_example"),
+        F.min_by(example, "post_id").alias("cluster_example_text"),
     )
     agg = agg.filter(F.col("_weak") == 0)
     hours = F.coalesce((F.unix_micros("cluster_last_seen") - F.unix_micros("cluster_first_seen")) / 3.6e9, F.lit(0.0))
@@ -53,7 +59,7 @@ def narrative_clusters(features: DataFrame) -> DataFrame:
         "narrative_signature", "cluster_size", "cluster_author_nunique", "cluster_platform_nunique",
         "cluster_language_nunique", "cluster_theme_nunique", "cluster_first_seen", "cluster_last_seen",
         hours.alias("cluster_window_hours"), F.col("signature_term_count").cast("int"),
-        F.substring(unicode_trim(F.coalesce(F.col("_example"), F.lit(""))), 1, EXAMPLE_CHARS).alias("cluster_example_text"),
+        F.coalesce("cluster_example_text", F.lit("")).alias("cluster_example_text"),
     )
 
 
@@ -111,6 +117,7 @@ def approx_cluster_authors(features: DataFrame, rsd: float = 0.02) -> DataFrame:
     distinct non-blank authors for narratives with 4+ posts. The sketch is a
     fixed-size buffer per narrative, so a hot narrative costs no more memory than
     a cold one; the estimate is capped at the exact size."""
+    example = F.col("example_text") if "example_text" in features.columns else example_text(F.col("original_text"))
     agg = features.groupBy("narrative_signature").agg(
         F.max(F.col("is_weak").cast("int")).alias("_weak"),
         F.count(F.lit(1)).alias("cluster_size"),

@@ -35,8 +35,8 @@ def attach_profiles(features: DataFrame, authors: DataFrame, clusters: DataFrame
     missing counts 0, and the availability flags are set."""
     a = authors.select(*AUTHOR_PROFILE_COLUMNS)
     c = clusters.select(*CLUSTER_PROFILE_COLUMNS)
-    df = join_profile(features, a, "author_hash")
-    df = join_profile(df, c, "narrative_signature")
+    df = join_profile(features, a, "author_hash", spread_by="post_id")
+    df = join_profile(df, c, "narrative_signature", spread_by="post_id")
     zero = {k: F.coalesce(F.col(k), F.lit(0.0)) for k in (
         "author_risk", "author_volume_risk", "author_burst_risk", "author_repeat_risk",
         "author_low_theme_diversity_risk", "coordination_risk", "cluster_confidence_score",

@@ -55,7 +55,9 @@ def text_partitions(spark: SparkSession) -> int:
 class Corpus:
     """Lazily built stages of corpus scoring over ``<data_dir>/posts.parquet``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, posts: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, posts: DataFrame | None = None, texts: bool = True):
+        """``texts=False`` stores no post texts, for reports that only count and average."""
+        self.texts = texts
         self.spark = spark
         self.data_dir = data_dir
         self._posts = posts
@@ -85,7 +87,10 @@ class Corpus:
     @functools.cached_property
     def features_stored(self) -> DataFrame:
         """``features`` materialised once as Parquet for jobs that read it several times."""
-        return materialize(self.features.drop("folded_text"), "features")
+        features = self.features.drop("folded_text")
+        if not self.texts:
+            features = features.withColumn("example_text", N.example_text(F.col("original_text"))).drop("original_text", "normalized_text", "english_keywords")
+        return materialize(features, "features")
 
     def store_features(self) -> DataFrame:
         """Materialise the features now, so every later stage reads the stored table."""
@@ -124,7 +129,7 @@ class Corpus:
     @functools.cached_property
     def scored_view(self) -> DataFrame:
         """Scored posts, not materialised (for jobs that read them once)."""
-        return score_posts(self.features_stored, self.author_profiles, self.coordination)
+        return score_posts(self.features_stored.drop("example_text"), self.author_profiles, self.coordination)
 
     @functools.cached_property
     def scored(self) -> DataFrame:

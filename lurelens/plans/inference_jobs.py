@@ -47,8 +47,8 @@ def context_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     authors = corpus.author_profiles.select("author_hash", F.col("author_risk").alias("_ar"), F.lit(True).alias("_af"))
     clusters = corpus.coordination.select("narrative_signature", F.col("coordination_risk").alias("_cr"),
                                           F.lit(True).alias("_cf"))
-    df = join_profile(feats, authors, "author_hash")
-    df = join_profile(df, clusters, "narrative_signature")
+    df = join_profile(feats, authors, "author_hash", spread_by="message_id")
+    df = join_profile(df, clusters, "narrative_signature", spread_by="message_id")
     return df.select("message_id", "narrative_signature", F.col("_ar").alias("author_risk"),
                      F.col("_cr").alias("coordination_risk"), F.col("_af").isNotNull().alias("author_known"),
                      F.col("_cf").isNotNull().alias("narrative_known"))

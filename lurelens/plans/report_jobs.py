@@ -18,22 +18,37 @@ SCORE_COLUMNS = ("post_id", "content_risk", "author_risk", "coordination_risk",
                  "coordination_available", "risk_score", "risk_band", "label", "organic_score", "reason_codes")
 
 
+def _counted(spark: SparkSession, data_dir: str) -> Corpus:
+    """The corpus for reports that show no texts, so none are stored."""
+    return Corpus(spark, data_dir, texts=False)
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored posts without texts for a report that reads them once."""
+    return _counted(spark, data_dir).scored_view
+
+
+def _scored_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored posts without texts, materialised, for a report that reads them several times."""
+    return _counted(spark, data_dir).scored
+
+
 def score_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).scored_view.select(*SCORE_COLUMNS)
+    return _scored(spark, data_dir).select(*SCORE_COLUMNS)
 
 
 def combine_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).scored_view.select("post_id", "content_risk", "author_risk", "coordination_risk",
-                                                 "author_available", "coordination_available", "risk_score")
+    return _scored(spark, data_dir).select("post_id", "content_risk", "author_risk", "coordination_risk",
+                                           "author_available", "coordination_available", "risk_score")
 
 
 def risk_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).scored_view.select("post_id", "risk_score", "risk_band", "label", "organic_score")
+    return _scored(spark, data_dir).select("post_id", "risk_score", "risk_band", "label", "organic_score")
 
 
 def merge_reasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).scored_view.select("post_id", "content_reason_codes", "author_reason_codes",
-                                                 "coordination_reason_codes", "reason_codes")
+    return _scored(spark, data_dir).select("post_id", "content_reason_codes", "author_reason_codes",
+                                           "coordination_reason_codes", "reason_codes")
 
 
 def filter_by_reason_job(spark: SparkSession, data_dir: str, codes: tuple[str, ...] | None = None) -> DataFrame:
@@ -54,16 +69,6 @@ def export_scored_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.options(multiLine=True, **csv_options).schema(view.schema).csv(out)
 
 
-def _scored(spark, data_dir):
-    """Scored posts for a report that reads them once."""
-    return Corpus(spark, data_dir).scored_view
-
-
-def _scored_stored(spark, data_dir):
-    """Scored posts, materialised, for a report that reads them several times."""
-    return Corpus(spark, data_dir).scored
-
-
 def language_platform_map_job(spark, data_dir):
     return R.language_platform_map(_scored(spark, data_dir))
 
@@ -77,7 +82,7 @@ def risk_segments_job(spark, data_dir):
 
 
 def top_authors_job(spark, data_dir):
-    return R.top_authors(_scored(spark, data_dir))
+    return R.top_authors(Corpus(spark, data_dir).scored_view)
 
 
 def platform_index_job(spark, data_dir):
@@ -97,7 +102,7 @@ def band_distribution_job(spark, data_dir):
 
 
 def risk_funnel_job(spark, data_dir):
-    c = Corpus(spark, data_dir)
+    c = _counted(spark, data_dir)
     return R.risk_funnel(c.scored, c.vocab)
 
 
@@ -106,12 +111,12 @@ def reason_breakdown_job(spark, data_dir):
 
 
 def trigger_breakdown_job(spark, data_dir):
-    c = Corpus(spark, data_dir)
+    c = _counted(spark, data_dir)
     return R.trigger_breakdown(c.scored, c.vocab)
 
 
 def evidence_quality_job(spark, data_dir):
-    c = Corpus(spark, data_dir)
+    c = _counted(spark, data_dir)
     return R.evidence_quality(c.scored, c.vocab)
 
 
@@ -146,7 +151,7 @@ def case_studies_job(spark, data_dir):
 
 
 def top_risk_posts_job(spark, data_dir):
-    s = _scored_stored(spark, data_dir)
+    s = Corpus(spark, data_dir).scored
     return (R.top_risk_posts(s).withColumn("variant", F.lit("top_score"))
             .unionByName(R.top_risk_posts(s, min_chars=20).withColumn("variant", F.lit("min_20_chars"))))
 
@@ -235,7 +240,7 @@ def evidence_scorecard(corpus: Corpus, scenarios_passed: DataFrame | None) -> Da
 
 def evidence_scorecard_job(spark, data_dir):
     from lurelens.plans.inference_jobs import scenario_check_job
-    return evidence_scorecard(Corpus(spark, data_dir), scenario_check_job(spark, data_dir))
+    return evidence_scorecard(_counted(spark, data_dir), scenario_check_job(spark, data_dir))
 
 
 def corpus_scoring_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

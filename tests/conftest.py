@@ -8,8 +8,8 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])  # for the Python workers
 
-from lurelens.functions.lexicon import LureGroup, Vocabulary  # noqa: E402
-from lurelens.session import build_session  # noqa: E402
+from lurelens.functions.lexicon import LureGroup, Vocabulary
+from lurelens.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,10 @@
-"""Report aggregations: burst z-scores, histogram bins and contribution sums."""
+"""Report aggregations, checked against hand-worked tables and numpy."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lurelens.operators import reports as R
 from lurelens.operators.reports import band_distribution, burst_windows, score_histogram
 
 
@@ -31,3 +32,54 @@ def test_histogram_and_bands(spark):
     assert bands == {"Low": (1, 0.25), "Review": (1, 0.25), "High": (2, 0.5)}
     empty = band_distribution(df.filter("false")).collect()
     assert [r.posts for r in empty] == [0, 0, 0]
+
+
+@pytest.fixture(scope="module")
+def six_posts(spark):
+    # Made-up scored posts: (language, platform, theme, author, hour, band, score, reasons).
+    rows = [("en", "a.example", "ads", "u1", 1, "High", 0.9, ["SPAM", "LINK"]),
+            ("en", "a.example", "ads", "u1", 1, "Review", 0.5, ["SPAM"]),
+            ("de", "b.example", "ads", "u2", 1, "High", 0.8, ["LINK"]),
+            ("de", "a.example", "life", "u3", 2, "High", 1.0, ["EMPTY_TEXT"]),
+            ("fr", "b.example", "life", "", 2, "Low", 0.1, ["LOW"]),
+            ("fr", "b.example", "life", "u3", None, "Low", 0.3, [])]
+    df = spark.createDataFrame(rows, "language string, platform_domain string, primary_theme string, author_hash string, h int, risk_band string, risk_score double, reason_codes array<string>")
+    return df.withColumn("date_ts", F.timestamp_seconds(F.col("h") * 3600 + 1799)).withColumn("narrative_signature", F.col("primary_theme"))
+
+
+def test_language_platform_map_orders_ties_by_average_risk(six_posts):
+    got = [(r.language, r.platform_domain, r.suspicious_posts, r.high_posts, r.review_posts, r.max_risk) for r in R.language_platform_map(six_posts).collect()]
+    assert got == [("en", "a.example", 2, 1, 1, 0.9), ("de", "a.example", 1, 1, 0, 1.0), ("de", "b.example", 1, 1, 0, 0.8)]
+    assert [r["rank"] for r in R.language_platform_map(six_posts, 2).collect()] == [1, 2]
+
+
+def test_risk_segments(six_posts):
+    first = R.risk_segments(six_posts).first()
+    assert (first.language, first.platform_domain, first.primary_theme, first.suspicious_posts, first.unique_authors) == ("en", "a.example", "ads", 2, 1)
+    assert first.avg_risk == pytest.approx(0.7)
+
+
+def test_hourly_risk_leaves_out_undated_posts(six_posts):
+    got = [(r.posts, r.suspicious_posts, r.high_posts, r.suspicious_share) for r in R.hourly_risk(six_posts).collect()]
+    assert got == [(3, 3, 2, 1.0), (2, 1, 1, 0.5)]
+
+
+def test_reason_breakdown_counts_every_code(six_posts):
+    assert [tuple(r) for r in R.reason_breakdown(six_posts).collect()] == [("LINK", 2), ("EMPTY_TEXT", 1), ("SPAM", 1)]
+    assert ("SPAM", 2) in [tuple(r) for r in R.reason_breakdown(six_posts, where=None).collect()]
+    assert [r.reason_code for r in R.reason_breakdown(six_posts, exclude=("LINK",), top=1).collect()] == ["EMPTY_TEXT"]
+
+
+def test_risk_heatmap_fills_pairs_without_posts(six_posts):
+    got = {(r.language, r.platform_domain): r.suspicious_posts for r in R.risk_heatmap(six_posts).collect()}
+    assert got == {("en", "a.example"): 2, ("en", "b.example"): 0, ("de", "a.example"): 1, ("de", "b.example"): 1}
+
+
+def test_risk_funnel_and_evidence_quality(six_posts, vocab):
+    strong = vocab.strong_codes[0]
+    marked = six_posts.withColumn("reason_codes", F.when(F.col("risk_score") == 0.9, F.array(F.lit(strong))).otherwise(F.col("reason_codes")))
+    assert [r.posts for r in R.risk_funnel(marked, vocab).collect()] == [6, 4, 3, 1, 1]
+    scores = marked.withColumns({"content_risk": F.col("risk_score"), "author_risk": F.lit(0.65), "coordination_risk": F.lit(0.64)})
+    got = {r.check: r.share_of_high for r in R.evidence_quality(scores, vocab).collect()}
+    assert got["non_empty"] == pytest.approx(2 / 3) and got["strong_reason"] == pytest.approx(1 / 3)
+    assert (got["content_ge_065"], got["author_ge_065"], got["coordination_ge_065"]) == (1.0, 1.0, 0.0)
