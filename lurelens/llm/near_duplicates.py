@@ -30,6 +30,8 @@ BUCKETS = 1 << 16
 FRAGMENTS = 4
 BITMAP_WORDS = 16  # of 64 bits, per fragment
 MIN_HASHES = 8
+LOW_BITS = (1 << 48) - 1
+GROUP_GRAMS = 2_000_000
 
 
 def bucket_loads(docs: DataFrame, width: int) -> np.ndarray:
@@ -60,12 +62,13 @@ class GramOrder:
         self.place = np.empty(BUCKETS, np.uint64)
         self.place[order] = np.arange(BUCKETS, dtype=np.uint64)
         total = np.cumsum(load[order])
+        self.total = int(total[-1])
         self.fragment = np.minimum(total * FRAGMENTS // max(1, total[-1]), FRAGMENTS - 1).astype(np.int32)
 
     def sets(self, texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(n-grams, first row of each text, set signature of each text): distinct n-grams of each text in global order."""
         h, owner = shingle_hashes(texts, width)
-        key = self.place[(h >> 48).astype(np.int64)] << 48 | h & np.uint64((1 << 48) - 1)
+        key = self.place[(h >> 48).astype(np.int64)] << 48 | h & np.uint64(LOW_BITS)
         order = np.lexsort((key, owner))
         key, owner = key[order], owner[order]
         if len(key):
@@ -163,23 +166,71 @@ def with_component(rows: DataFrame, parts: DataFrame) -> DataFrame:
     return rows.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def unsettled_grams(sketches: DataFrame, parts: DataFrame) -> DataFrame:
+def narrow(values: np.ndarray) -> np.ndarray:
+    """The low 48 bits of 64-bit values, as rows of six bytes."""
+    return values.view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def spread_grams(sets: DataFrame, grams: int) -> DataFrame:
+    """Low 48 bits (low) of the n-grams in ``rare`` whose sets lie in more than one ``component``.
+
+    Most rare n-grams occur once, and all must be looked at, so they travel as packed
+    arrays of twelve bytes each: n-gram and component. A batch sends at most two
+    components of an n-gram, which keeps frequent ones small. ``grams``, about how many
+    there are, sets the number of groups and so bounds what a task holds.
+    """
+    groups = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), grams // GROUP_GRAMS)
+
+    def ends(group: np.ndarray, key: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows in order of group and key, and which of them begin and end a key."""
+        order = np.lexsort((component, key, group))
+        key = key[order]
+        new = np.r_[True, key[1:] != key[:-1]][:len(key)]
+        return order, new, np.r_[new[1:], True][:len(key)]
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            key = np.concatenate([np.zeros(0, np.int64), *batch["rare"]]) & LOW_BITS
+            component = np.repeat(batch["component"].to_numpy(np.int64), batch["rare"].str.len().to_numpy(np.int64)) & LOW_BITS
+            group = (mix(key.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+            order, new, last = ends(group, key, component)
+            one = component[order]
+            first = one[np.flatnonzero(new)][np.cumsum(new) - 1]
+            order = order[new | last & (one != first)]
+            packed = np.hstack([narrow(key[order]), narrow(component[order])])
+            at = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0][:len(order)])
+            yield pd.DataFrame({"group": group[order][at], "packed": [part.tobytes() for part in np.split(packed, at[1:])][:len(at)]})
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        packed = np.frombuffer(b"".join(rows["packed"]), np.uint8).reshape(-1, 2, 6)
+        both = np.zeros((len(packed), 2, 8), np.uint8)
+        both[:, :, :6] = packed
+        key, component = both.view(np.int64)[:, :, 0].T
+        order, new, last = ends(np.zeros(len(key), np.int8), key, component)
+        apart = component[order][new] != component[order][last]
+        return pd.DataFrame({"low": key[order][new][apart]})
+
+    return sets.select("component", "rare").mapInPandas(pack, "group long, packed binary").groupBy("group").applyInPandas(compare, "low long")
+
+
+def unsettled_grams(sketches: DataFrame, parts: DataFrame, grams: int) -> DataFrame:
     """(key, node, n, place in the set) of the rare n-grams that span several components."""
-    sets = with_component(sketches.where("n > 0").select("node", "n", "rare"), parts)
-    spread = materialize(spread_keys(sets.select("component", F.explode("rare").alias("key"))), "spread-grams")
-    wanted = KeyFilter(spread, "key")
+    sets = with_component(sketches.where("n > 0").select("node", "rare"), parts)
+    spread = materialize(spread_grams(sets, grams), "spread-grams")
+    wanted = KeyFilter(spread.select(F.shiftleft("low", 16).alias("key")), "key")
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             size = batch["rare"].str.len().to_numpy()
             key = np.concatenate([np.zeros(0, np.int64), *batch["rare"]])
             row, place = np.repeat(np.arange(len(batch)), size), np.arange(len(key)) - np.repeat(np.cumsum(size) - size, size)
-            hit = wanted.may_hold(key)
+            hit = wanted.may_hold(key << 16)
             row, place = row[hit], place[hit]
             yield pd.DataFrame({"key": key[hit], "node": batch["node"].to_numpy()[row], "n": batch["n"].to_numpy()[row], "place": place})
 
     found = sketches.where("n > 0").select("node", "n", "rare").mapInPandas(choose, "key long, node long, n long, place long")
-    return materialize(found.join(spread, "key").distinct(), "unsettled-grams")
+    exact = found.withColumn("low", F.col("key").bitwiseAND(LOW_BITS)).join(spread, "low").drop("low")
+    return materialize(exact.distinct(), "unsettled-grams")
 
 
 def link_nodes(sketches: DataFrame, docs: DataFrame, order: GramOrder, width: int, percent: int) -> DataFrame:
@@ -192,6 +243,8 @@ def link_nodes(sketches: DataFrame, docs: DataFrame, order: GramOrder, width: in
         nonlocal parts
         with WorkTables(docs.sparkSession, "candidates") as work:
             pairs = work.store(pairs)
+            if pairs.isEmpty():
+                return
             ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
             fragments = work.store(gram_fragments(docs, order, width, ends.join(ids, "node")))
             found = materialize(verified(pairs, fragments, percent, work), "similar-sets")
@@ -202,7 +255,7 @@ def link_nodes(sketches: DataFrame, docs: DataFrame, order: GramOrder, width: in
     parts = sketches.sparkSession.createDataFrame([], "node long, component long")
     hashes = sketches.where("n > 0").select("node", "n", F.explode("hashes").alias("key")).distinct()
     join_similar(anchor_pairs(hashes.withColumn("component", F.col("node")), fits))
-    rest = unsettled_grams(sketches, parts)
+    rest = unsettled_grams(sketches, parts, order.total * (100 - percent) // 100)
     join_similar(anchor_pairs(with_component(rest, parts), fits))
     left = with_component(rest, parts)
     left = materialize(left.join(spread_keys(left), "key"), "unsettled-grams")
