@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelens.llm.components import connected_components
-from lurelens.llm.key_filter import KeyFilter
+from lurelens.llm.key_filter import KeyFilter, keep_possible
 from lurelens.llm.shingles import mix, shingle_hashes
 from lurelens.llm.words import text_slices
 from lurelens.sources.tables import WorkTables, materialize, read_table
 
 BUCKETS = 1 << 16
 FRAGMENTS = 4
-BITMAP_WORDS = 16  # of 64 bits, per fragment
+BITMAP_WORDS = 32  # of 64 bits
 MIN_HASHES = 8
 LOW_BITS = (1 << 48) - 1
 GROUP_GRAMS = 2_000_000
@@ -80,7 +80,7 @@ class GramOrder:
 
 
 def set_sketches(docs: DataFrame, order: GramOrder, width: int, percent: int) -> DataFrame:
-    """Per row: _id, node (signature of its set), n, min-hashes and the rare n-grams, one of which any similar set shares."""
+    """Per row: _id, node (signature of its set), n, a bitmap of the set, min-hashes and the rare n-grams, one of which any similar set shares."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in text_slices(batch, "_text", 1_000_000):
@@ -90,10 +90,12 @@ def set_sketches(docs: DataFrame, order: GramOrder, width: int, percent: int) ->
                 keys, low = key.view(np.int64), np.zeros((len(n), MIN_HASHES), np.uint64)
                 for i in range(MIN_HASHES if len(key) else 0):
                     low[n > 0, i] = np.minimum.reduceat(key * np.uint64(2 * i + 3) ^ key >> np.uint64(29 + i), first[:-1][n > 0]) + np.uint64(i)
-                yield pd.DataFrame({"_id": part["_id"], "node": node, "n": n, "hashes": list(low.view(np.int64)),
+                bits = np.zeros((len(n), BITMAP_WORDS * 64), bool)
+                bits[np.repeat(np.arange(len(n)), n), (key % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
+                yield pd.DataFrame({"_id": part["_id"], "node": node, "n": n, "bits": list(np.packbits(bits, axis=1).view(np.int64)), "hashes": list(low.view(np.int64)),
                                     "rare": [keys[a:a + k] for a, k in zip(first, rare, strict=False)]})
 
-    return docs.mapInPandas(sketch, f"_id {docs.schema['_id'].dataType.simpleString()}, node long, n long, hashes array<long>, rare array<long>")
+    return docs.mapInPandas(sketch, f"_id {docs.schema['_id'].dataType.simpleString()}, node long, n long, bits array<long>, hashes array<long>, rare array<long>")
 
 
 def gram_fragments(docs: DataFrame, order: GramOrder, width: int, nodes: DataFrame) -> DataFrame:
@@ -105,39 +107,40 @@ def gram_fragments(docs: DataFrame, order: GramOrder, width: int, nodes: DataFra
             for part in text_slices(batch[wanted.may_hold(batch["key"].to_numpy())], "_text", 1_000_000):
                 key, first, node = order.sets(part["_text"].tolist(), width)
                 fragment = order.fragment[(key >> 48).astype(np.int64)]
-                # Texts and fragments number the rows; each has its n-grams and a bitmap of them.
+                # Texts and fragments number the rows.
                 row = np.repeat(np.arange(len(part)), np.diff(first)) * FRAGMENTS + fragment
-                bits = np.zeros((len(part) * FRAGMENTS, BITMAP_WORDS * 64), bool)
-                bits[row, (key % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
-                ends = np.searchsorted(row, np.arange(len(bits) + 1))
+                ends = np.searchsorted(row, np.arange(len(part) * FRAGMENTS + 1))
                 keys = key.view(np.int64)
                 yield pd.DataFrame({"node": np.repeat(node, FRAGMENTS), "fragment": np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(part)),
-                                    "bits": list(np.packbits(bits, axis=1).view(np.int64)), "grams": [keys[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]})
+                                    "grams": [keys[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]})
 
-    return docs.withColumn("key", F.xxhash64("_id")).mapInPandas(cut, "node long, fragment int, bits array<long>, grams array<long>")
+    return docs.withColumn("key", F.xxhash64("_id")).mapInPandas(cut, "node long, fragment int, grams array<long>")
 
 
-def count_by_fragment(pairs: DataFrame, fragments: DataFrame, column: str, count: Callable) -> DataFrame:
-    """``pairs`` with ``total``: what ``count`` gives for a pair's values of ``column`` in each fragment, summed."""
-    left, right = (fragments.select(F.col("node").alias(end), "fragment", F.col(column).alias(f"of_{end}")) for end in ("a", "b"))
-    split = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
-    partial = split.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).withColumn("count", count(F.col("of_a"), F.col("of_b")))
-    # A set whose document is stored twice comes twice, so each fragment counts once.
-    once = partial.groupBy("a", "b", "na", "nb", "fragment").agg(F.max("count").alias("count"))
-    return once.groupBy("a", "b", "na", "nb").agg(F.sum("count").alias("total"))
-
-
-def verified(pairs: DataFrame, fragments: DataFrame, percent: int, work: WorkTables) -> DataFrame:
-    """The pairs (a, b, na, nb) that are similar: partial overlaps by fragment, summed per pair.
+def possible_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, na, nb) whose bitmaps allow that they are similar.
 
     Bits in which two bitmaps differ are n-grams that only one set has. Where these
     alone are too many, the pair is out before any n-gram is sent.
     """
-    both = F.col("na") + F.col("nb")
-    differing = count_by_fragment(pairs, fragments, "bits", lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n))
-    possible = work.store(differing.where(F.col("total") * (100 + percent) <= both * (100 - percent)).drop("total"))
-    common = count_by_fragment(possible, fragments, "grams", lambda a, b: F.size(F.array_intersect(a, b)))
-    return common.where(F.col("total") * 100 >= (both - F.col("total")) * percent).select("a", "b")
+    def bitmaps(end: str) -> DataFrame:
+        own = sketches.select(F.col("node").alias(end), F.col("bits").alias(f"of_{end}"))
+        return keep_possible(own, pairs.select(end), end).dropDuplicates([end])  # equal texts share a set
+
+    differing = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
+    fit = differing * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)
+    return pairs.join(bitmaps("a"), "a").join(bitmaps("b"), "b").where(fit).select("a", "b", "na", "nb")
+
+
+def verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar: partial overlaps by fragment, summed per pair."""
+    left, right = (fragments.select(F.col("node").alias(end), "fragment", F.col("grams").alias(f"of_{end}")) for end in ("a", "b"))
+    split = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+    partial = split.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+    # A set whose document is stored twice comes twice, so each fragment counts once.
+    once = partial.groupBy("a", "b", "na", "nb", "fragment").agg(F.max("common").alias("common"))
+    common = once.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
+    return common.where(F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent).select("a", "b")
 
 
 def anchor_pairs(keyed: DataFrame, fits: Callable) -> DataFrame:
@@ -242,16 +245,17 @@ def link_nodes(sketches: DataFrame, docs: DataFrame, order: GramOrder, width: in
         """Verify pairs and merge the components they link."""
         nonlocal parts
         with WorkTables(docs.sparkSession, "candidates") as work:
-            pairs = work.store(pairs)
+            pairs = work.store(possible_pairs(work.store(pairs), bitmaps, percent))
             if pairs.isEmpty():
                 return
             ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
             fragments = work.store(gram_fragments(docs, order, width, ends.join(ids, "node")))
-            found = materialize(verified(pairs, fragments, percent, work), "similar-sets")
+            found = materialize(verified(pairs, fragments, percent), "similar-sets")
         if not found.isEmpty():
             parts = materialize(connected_components(found.unionByName(parts.toDF("a", "b"))), "set-components")
 
     ids = sketches.where("n > 0").groupBy("node").agg(F.min("_id").alias("_id"))
+    bitmaps = sketches.where("n > 0").select("node", "bits")
     parts = sketches.sparkSession.createDataFrame([], "node long, component long")
     hashes = sketches.where("n > 0").select("node", "n", F.explode("hashes").alias("key")).distinct()
     join_similar(anchor_pairs(hashes.withColumn("component", F.col("node")), fits))
