@@ -28,7 +28,6 @@ from lurelens.sources.tables import WorkTables, materialize, read_table
 
 BUCKETS = 1 << 16
 FRAGMENTS = 4
-BITMAP_WORDS = 32  # of 64 bits
 MIN_HASHES = 8
 LOW_BITS = (1 << 48) - 1
 GROUP_GRAMS = 2_000_000
@@ -79,6 +78,19 @@ class GramOrder:
         return key, first, mix(total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
+def bitmaps(key: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """A bitmap of each of the sets that follow each other in ``key``, in 64-bit words.
+
+    Its length is a power of two, at least two bits per n-gram, so that long texts tell
+    apart as well as short ones. Two lengths compare once the longer map is folded.
+    """
+    words = np.exp2(np.ceil(np.log2(np.maximum(n, 32) / 32))).astype(np.int64)
+    start = np.cumsum(words) - words
+    bits = np.zeros(words.sum() * 64, bool)
+    bits[np.repeat(start * 64, n) + (key % np.repeat(words * 64, n).astype(np.uint64)).astype(np.int64)] = True
+    return np.split(np.packbits(bits).view(np.int64), start[1:])
+
+
 def set_sketches(docs: DataFrame, order: GramOrder, width: int, percent: int) -> DataFrame:
     """Per row: _id, node (signature of its set), n, a bitmap of the set, min-hashes and the rare n-grams, one of which any similar set shares."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,9 +102,7 @@ def set_sketches(docs: DataFrame, order: GramOrder, width: int, percent: int) ->
                 keys, low = key.view(np.int64), np.zeros((len(n), MIN_HASHES), np.uint64)
                 for i in range(MIN_HASHES if len(key) else 0):
                     low[n > 0, i] = np.minimum.reduceat(key * np.uint64(2 * i + 3) ^ key >> np.uint64(29 + i), first[:-1][n > 0]) + np.uint64(i)
-                bits = np.zeros((len(n), BITMAP_WORDS * 64), bool)
-                bits[np.repeat(np.arange(len(n)), n), (key % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
-                yield pd.DataFrame({"_id": part["_id"], "node": node, "n": n, "bits": list(np.packbits(bits, axis=1).view(np.int64)), "hashes": list(low.view(np.int64)),
+                yield pd.DataFrame({"_id": part["_id"], "node": node, "n": n, "bits": bitmaps(key, n), "hashes": list(low.view(np.int64)),
                                     "rare": [keys[a:a + k] for a, k in zip(first, rare, strict=False)]})
 
     return docs.mapInPandas(sketch, f"_id {docs.schema['_id'].dataType.simpleString()}, node long, n long, bits array<long>, hashes array<long>, rare array<long>")
@@ -123,13 +133,19 @@ def possible_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataF
     Bits in which two bitmaps differ are n-grams that only one set has. Where these
     alone are too many, the pair is out before any n-gram is sent.
     """
-    def bitmaps(end: str) -> DataFrame:
+    def maps_of(end: str) -> DataFrame:
         own = sketches.select(F.col("node").alias(end), F.col("bits").alias(f"of_{end}"))
         return keep_possible(own, pairs.select(end), end).dropDuplicates([end])  # equal texts share a set
 
-    differing = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
+    def folded(bits: Column) -> Column:
+        """``bits`` at the length of the shorter map."""
+        return F.transform(F.sequence(F.lit(0), length - 1), lambda i: F.aggregate(
+            F.sequence(i, F.size(bits) - 1, length), F.lit(0).cast("long"), lambda all_bits, j: all_bits.bitwiseOR(F.get(bits, j))))
+
+    length = F.least(F.size("of_a"), F.size("of_b"))
+    differing = F.aggregate(F.zip_with(folded(F.col("of_a")), folded(F.col("of_b")), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
     fit = differing * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)
-    return pairs.join(bitmaps("a"), "a").join(bitmaps("b"), "b").where(fit).select("a", "b", "na", "nb")
+    return pairs.join(maps_of("a"), "a").join(maps_of("b"), "b").where(fit).select("a", "b", "na", "nb")
 
 
 def verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -245,7 +261,7 @@ def link_nodes(sketches: DataFrame, docs: DataFrame, order: GramOrder, width: in
         """Verify pairs and merge the components they link."""
         nonlocal parts
         with WorkTables(docs.sparkSession, "candidates") as work:
-            pairs = work.store(possible_pairs(work.store(pairs), bitmaps, percent))
+            pairs = work.store(possible_pairs(work.store(pairs), sketches.where("n > 0"), percent))
             if pairs.isEmpty():
                 return
             ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
@@ -255,7 +271,6 @@ def link_nodes(sketches: DataFrame, docs: DataFrame, order: GramOrder, width: in
             parts = materialize(connected_components(found.unionByName(parts.toDF("a", "b"))), "set-components")
 
     ids = sketches.where("n > 0").groupBy("node").agg(F.min("_id").alias("_id"))
-    bitmaps = sketches.where("n > 0").select("node", "bits")
     parts = sketches.sparkSession.createDataFrame([], "node long, component long")
     hashes = sketches.where("n > 0").select("node", "n", F.explode("hashes").alias("key")).distinct()
     join_similar(anchor_pairs(hashes.withColumn("component", F.col("node")), fits))
