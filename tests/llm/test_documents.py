@@ -3,13 +3,15 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lurelens.llm.components import connected_components
 from lurelens.llm.decontamination import drop_leaks, find_leaks, least_distance
 from lurelens.llm.line_dedup import dedup_lines
 from lurelens.llm.mixing import mix_to_weights
-from lurelens.llm.near_duplicates import near_duplicates
+from lurelens.llm.near_duplicates import bitmaps, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -112,3 +114,22 @@ def test_mix_meets_its_targets(spark):
         assert sum(x.taken for x in own) == pytest.approx(target[s], abs=2)
         assert all(0 <= x.taken <= 3 * x.size for x in own)
     assert sorted(map(str, mixed)) == sorted(map(str, mix_to_weights(docs.repartition(3)).collect()))
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    chain = [(i, i + 1) for i in range(10, 30)]
+    star = [(50, i) for i in range(40, 60)]
+    loop = [(70, 71), (71, 72), (72, 70), (70, 71)]
+    edges = spark.createDataFrame(chain + star + loop, "a long, b long")
+    found = sorted(map(tuple, connected_components(edges).collect()))
+    assert found == [*((i, 10) for i in range(10, 31)), *((i, 40) for i in range(40, 60)), *((i, 70) for i in range(70, 73))]
+
+
+def test_bitmaps_grow_with_their_sets():
+    rng = np.random.default_rng(5)
+    sizes = np.array([0, 1, 40, 3000])
+    key = rng.integers(0, 1 << 62, sizes.sum()).astype(np.uint64)
+    maps = bitmaps(key, sizes)
+    assert [len(m) for m in maps] == [1, 1, 2, 128]
+    set_bits = [int(np.unpackbits(m.view(np.uint8)).sum()) for m in maps]
+    assert set_bits[:2] == [0, 1] and all(0 < b <= n for b, n in zip(set_bits[1:], sizes[1:], strict=True))
