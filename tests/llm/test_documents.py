@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_repeated_lines
 from lurelens.llm.components import connected_components
 from lurelens.llm.decontamination import drop_leaks, find_leaks, least_distance
 from lurelens.llm.line_dedup import dedup_lines
@@ -77,6 +78,14 @@ def test_line_dedup_matches_all_pairs(spark, edits):
         assert found[i] == wanted
 
 
+def test_documents_keep_their_own_short_lines(spark):
+    shared = "This made-up licence line stands in many documents."
+    texts = [shared, f"{shared}\nA rose\nis a rose", f" \n{shared}\n\u2003", f"{shared}\nA rose\nis a rose", None, "", "A rose"]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {x.doc_id: (x.text, x.n_chars) for x in remove_repeated_lines(spark, docs, "").collect()}
+    assert left == {0: (shared, len(shared)), 1: ("A rose\nis a rose", 16), 4: (None, 0), 5: ("", 0), 6: ("A rose", 6)}
+
+
 def test_bit_parallel_distance():
     r = random.Random(3)
     for _ in range(1000):
