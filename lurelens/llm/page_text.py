@@ -29,7 +29,11 @@ ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements without readable page text, form controls included.
-SILENT = frozenset("script style noscript template head title iframe object svg math canvas audio video select option textarea button form fieldset dialog".split())
+SILENT = frozenset("script style noscript template head title iframe object svg math canvas audio video select option textarea button fieldset dialog".split())
+# What a head may hold. Anything else ends it, also where its end tag is left out, unless it stands within one of these.
+HEAD_CONTENT = frozenset("html head base basefont bgsound link meta title style script noscript template".split())
+# Forms with less text than this are labels and hints around their controls; longer ones wrap parts of the page, or all of it.
+SHORT_FORM = 300
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote center details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset({"ul", "ol", "dl", "table", "select"})
@@ -50,15 +54,17 @@ SAME_PARENT = 0.7
 
 
 class Element:
-    """An open element: its classifier evidence, inherited from its parents, and whether its text is never read."""
+    """An open element: its classifier evidence, inherited from its parents, whether its text is never read, and the form it lies in."""
 
-    __slots__ = ("tag", "score", "silent", "kinds")
+    __slots__ = ("tag", "score", "silent", "kinds", "form", "form_chars")
 
     def __init__(self, tag: str, attrs: str = "", parent: Element | None = None):
         self.tag = tag
         self.silent = tag in SILENT or parent is not None and parent.silent
         self.score = parent.score if parent else 0.0
         self.kinds = parent.kinds if parent else frozenset()
+        self.form = parent.form if parent and parent.form else self if tag == "form" else None
+        self.form_chars = 0
         kind = tag if tag in WEIGHTS else ""
         if attrs.strip(" /"):
             values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attrs)}
@@ -113,6 +119,8 @@ class BlockReader:
                 return
 
     def start_tag(self, tag: str, attrs: str) -> None:
+        if tag not in HEAD_CONTENT:
+            self.close({"head"}, frozenset() if tag == "body" else HEAD_CONTENT - {"head"})
         if tag == "a":
             self.in_link = True
         if tag in INLINE:
@@ -134,12 +142,16 @@ class BlockReader:
             self.close({tag})
 
     def text(self, data: str) -> None:
+        if self.stack[-1].tag == "head" and data and not data.isspace():
+            self.close({"head"})
         if self.stack[-1].silent or self.open is None and (not data or data.isspace()):
             return
         if self.open is None:
             self.open = Block(self.stack[-1])
             self.blocks.append(self.open)
         self.open.parts.append(entities.unescape(data))
+        if self.open.element.form:
+            self.open.element.form.form_chars += len(data.strip())
         if self.in_link:
             self.open.linked += len(data)
 
@@ -209,7 +221,8 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
 def main_text(html: str) -> str:
     """The content blocks of a page in page order, joined by single spaces."""
-    found = [(b, t) for b in BlockReader(html).blocks if (t := " ".join("".join(b.parts).split()))]
+    read = [b for b in BlockReader(html).blocks if not b.element.form or b.element.form.form_chars >= SHORT_FORM]
+    found = [(b, t) for b in read if (t := " ".join("".join(b.parts).split()))]
     scores = [content_score(b, t) for b, t in found]
     edges, last = [], {}
     for i, (block, _) in enumerate(found):
@@ -227,8 +240,8 @@ def main_text(html: str) -> str:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:
     """Main text of each page: id, the ``keep`` columns, text, n_chars (code points).
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader
-    comments are left out, and nothing else. Character references are decoded and
+    Menus, headers, footers, sidebars, notices, adverts, form controls, short forms,
+    scripts and reader comments are left out, and nothing else. Character references are decoded and
     white space inside a block becomes one space. A null, empty or text-free page
     gives an empty text; repeated rows give repeated results.
     """

@@ -89,6 +89,22 @@ def test_main_text_of_pages(spark):
         main_text(broken * 20_000)
 
 
+ARTICLE = "<h1>Rivers</h1>" + "<p>The river rises in the hills and runs through four towns before it meets the sea.</p>" * 5
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body>{}</body></html>",
+    "<head><title>T</title><link rel=x><div>{}</div>",
+    "<head><title>T</title></head><body><form action=/ method=post><input type=hidden>{}<select><option>One</select><button>Send</button></form></body>",
+])
+def test_text_after_an_unclosed_head_or_inside_a_page_wide_form(page):
+    assert main_text(page.format(ARTICLE)) == " ".join(re.sub("<[^>]*>", " ", ARTICLE).split())
+
+
+def test_text_that_ends_a_head():
+    assert main_text("<head><title>A <b>bold</b> title</title><noscript><img src=x>Off</noscript>Hello <i>there</i>") == "Hello there"
+
+
 def test_attention_gradients():
     r = np.random.default_rng(0)
     shapes = {"encode": (5, 4), "encode_bias": (4,), "attend": (4, 3), "gate": (4, 3), "weigh": (3,), "score": (4,), "bias": (1,)}
