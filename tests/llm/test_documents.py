@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import remove_repeated_lines
+from lurelens.llm import line_dedup
 from lurelens.llm.components import connected_components
 from lurelens.llm.decontamination import drop_leaks, find_leaks, least_distance
 from lurelens.llm.line_dedup import dedup_lines
@@ -78,6 +79,29 @@ def test_line_dedup_matches_all_pairs(spark, edits):
         assert found[i] == wanted
 
 
+@pytest.mark.parametrize("percent, long", [(5, 2048), (12, 64)])
+def test_line_dedup_budget_grows_with_length(spark, monkeypatch, percent, long):
+    monkeypatch.setattr(line_dedup, "LONG", long)
+    r = random.Random(percent)
+    base = ["".join(r.choice("abcé ") for _ in range(n)) for n in (18, 33, 41, 64, 100, 131)]
+    rows = []
+    for i in range(90):
+        line = list(base[i % len(base)])
+        edits, spot = r.randint(0, len(line) * percent // 100 + 2), r.choice([0, 0.5, 1])
+        for _ in range(edits):  # spread over the line, or all near its start, middle or end
+            at = r.randrange(len(line)) if i % 3 else min(len(line) - 1, int(spot * len(line)) + r.randint(0, 5))
+            line[at:at + 1] = r.choice([[], ["x"], [line[at], "y"]])
+        rows.append((i, "".join(line)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {x.doc_id for x in dedup_lines(docs, min_chars=10, edit_percent=percent).where("n_removed = 0").collect()}
+
+    def near(a, b):
+        allowed = max(1, max(len(a), len(b)) * percent // 100)
+        return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+
+    assert found == {i for i, a in rows if not any(near(a, b) for _, b in rows[:i])}
+
+
 def test_documents_keep_their_own_short_lines(spark):
     shared = "This made-up licence line stands in many documents."
     texts = [shared, f"{shared}\nA rose\nis a rose", f" \n{shared}\n\u2003", f"{shared}\nA rose\nis a rose", None, "", "A rose"]
