@@ -25,6 +25,11 @@ def normal_form(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether a word goes on across this place."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 def least_distance(pattern_bits: dict[str, int], length: int, text: str) -> int:
     """Least edit distance between a pattern and any substring of ``text`` (Myers 1999, one machine word of any length)."""
     full, top = (1 << length) - 1, 1 << (length - 1)
@@ -49,9 +54,10 @@ def least_distance(pattern_bits: dict[str, int], length: int, text: str) -> int:
 
 
 class ItemFinder:
-    """Searches texts for a block of benchmark items."""
+    """Searches texts for a block of benchmark items; those under ``min_chars`` characters only as whole words without edits."""
 
-    def __init__(self, items: list[tuple[object, str]], edit_percent: int):
+    def __init__(self, items: list[tuple[object, str]], edit_percent: int, min_chars: int):
+        self.min_chars = min_chars
         by_text: dict[str, list] = {}
         for key, text in items:
             by_text.setdefault(text, []).append(key)
@@ -59,7 +65,7 @@ class ItemFinder:
         self.pieces = ahocorasick.Automaton()
         pieces: dict[str, list[tuple[int, int]]] = {}
         for text, keys in by_text.items():
-            budget = len(text) * edit_percent // 100
+            budget = len(text) * edit_percent // 100 if len(text) >= min_chars else 0
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 pieces.setdefault(text[a:b], []).append((len(self.items), b))
@@ -77,7 +83,9 @@ class ItemFinder:
         starts: dict[int, set[int]] = {}
         for end, places in self.pieces.iter(text):
             for item, offset in places:
-                starts.setdefault(item, set()).add(end + 1 - offset)
+                start, length = end + 1 - offset, self.items[item][1]
+                if length >= self.min_chars or not (inside_word(text, start) or inside_word(text, start + length)):
+                    starts.setdefault(item, set()).add(start)
         for item, found in starts.items():
             keys, length, budget, bits = self.items[item]
             best, reached = budget + 1, -1
@@ -99,13 +107,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     An item counts as found if some stretch of the document differs from it by at most
     ``edit_percent`` % of its characters; case and white space don't matter. Items
-    under ``min_chars`` characters also occur by chance and are not searched. Null and
+    under ``min_chars`` characters must occur without edits and as whole words. Null and
     empty texts match nothing. Items are searched in blocks of bounded size, so the
     benchmark may be of any size; repeated rows are reported once.
     """
     # SQL's white space and lower case may differ from Python's for rare letters; this only sizes the blocks.
     size = F.length(item_text_col)
-    items = benchmark.where(size >= min_chars).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
+    items = benchmark.where(size > 0).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // MAX_BLOCK_CHARS + 1
     kinds = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
@@ -113,10 +121,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        wanted = [(r["item"], t) for r in rows if len(t := normal_form(r["text"])) >= min_chars]
+        wanted = [(r["item"], t) for r in rows if (t := normal_form(r["text"]))]
 
         def find(batches: Iterator[pd.DataFrame], wanted: list = wanted) -> Iterator[pd.DataFrame]:
-            finder = ItemFinder(wanted, edit_percent)
+            finder = ItemFinder(wanted, edit_percent, min_chars)
             for batch in batches:
                 rows = [(key, *hit) for key, text in zip(batch["id"], batch["text"], strict=True) for hit in finder.find(text)] if wanted else []
                 yield pd.DataFrame(rows, columns=["id", "item", "edits"])
@@ -126,9 +134,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return found.groupBy("id", "item").agg(F.min("edits").alias("edits")).toDF(id_col, item_col, "edits")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; ``options`` are those of find_leaks."""
-    leaking = find_leaks(docs, benchmark, id_col, **options).select(id_col).distinct()
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_text_col: str = "text", min_chars: int = 32, min_words: int = 4, **options) -> DataFrame:
+    """``docs`` without the documents that hold a distinctive benchmark item; ``options`` are those of find_leaks.
+
+    Items under ``min_chars`` characters and ``min_words`` words, such as a name or a
+    number, also occur by chance and drop no document.
+    """
+    words = F.size(F.split(F.trim(item_text_col), r"\s+"))
+    distinctive = benchmark.where((F.length(item_text_col) >= min_chars) | (words >= min_words))
+    leaking = find_leaks(docs, distinctive, id_col, item_text_col=item_text_col, min_chars=min_chars, **options).select(id_col).distinct()
     return docs.join(leaking, id_col, "left_anti").select(docs.columns)
 
 

@@ -128,6 +128,13 @@ def test_leaks_are_found_with_small_edits(spark):
     assert find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "Q: Who made  the ark? A: Noah"), (2, "who made the ark?s"), (3, "Noahs who mode the ark?"), (4, "noah")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "Who made the ark?"), (8, "Noah"), (9, " ")], "item_id long, text string")
+    assert {tuple(x) for x in find_leaks(docs, bench).collect()} == {(1, 7, 0), (2, 7, 0), (1, 8, 0), (4, 8, 0)}
+    assert sorted(x.doc_id for x in drop_leaks(docs, bench).collect()) == [3, 4]
+
+
 def test_mix_meets_its_targets(spark):
     r = random.Random(4)
     rows = [(i, r.choice(["a", "b", "b", "b", "c", None]), "w " * r.randint(0, 40)) for i in range(400)] + [(None, "ä", None), (500, "ä", "one"), (500, "ä", "one")]
