@@ -44,23 +44,9 @@ COORD_WEIGHTS = {"size": 0.40, "author_spread": 0.35, "platform_spread": 0.15, "
 CONFIDENCE_WEIGHTS = {"author_spread": 0.35, "compactness": 0.25, "size": 0.20, "richness": 0.10, "similarity": 0.10}
 
 # Reason codes produced from text features, in output order.
-SHORT_TEXT_CODES = ("EMPTY_TEXT", "SHORT_TEXT_LOW_EVIDENCE", "VERY_SHORT_TEXT")
 LOW_CONTENT_RISK = "LOW_CONTENT_RISK"
 LOW_OVERALL_RISK = "LOW_OVERALL_RISK"
 REPEATED_CHARACTER_RUN = "REPEATED_CHARACTER_RUN"
-AUTHOR_CODES = (
-    "HIGH_AUTHOR_VOLUME",
-    "BURST_POSTING_WITHIN_5_MIN",
-    "AUTHOR_REPEATS_TEXT_OR_KEYWORDS",
-    "LOW_AUTHOR_TOPIC_DIVERSITY",
-    "HIGH_AUTHOR_RISK",
-)
-COORDINATION_CODES = (
-    "COORDINATED_NARRATIVE_CLUSTER",
-    "MULTI_AUTHOR_SAME_NARRATIVE",
-    "CROSS_PLATFORM_SPREAD",
-    "SHORT_TIME_WINDOW_CLUSTER",
-)
 MAX_REASONS = 8
 
 # Inference-only codes.
@@ -79,11 +65,9 @@ NLP_ALPHA = 0.5
 NLP_WEIGHT_LIMIT = 5.0
 NLP_MAX_WORD_TOKENS = 120
 NLP_CHAR_SOURCE_LIMIT = 600
-NLP_DEFAULT_SCALE = 1.0
 NLP_LEGACY_SCALE = 2.2
 
 # Report rules.
-SUSPICIOUS_BANDS = ("Review", "High")
 PLATFORM_MIN_POSTS = 50
 LANGUAGE_MIN_POSTS = 100
 SUPPORT_FLOOR_SHARE = 0.0005

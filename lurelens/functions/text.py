@@ -43,16 +43,11 @@ def text_preview(col: Column, limit: int) -> Column:
 
 
 def platform_domain(url: Column) -> Column:
-    """Host of a URL or bare domain; 'unknown' when there is none."""
-    v = F.lower(unicode_trim(url))
-    with_scheme = F.when(F.instr(v, "://") > 0, v).otherwise(F.concat(F.lit("https://"), v))
-    rest = F.substr(with_scheme, F.instr(with_scheme, "://") + 3, F.lit(1 << 30))
-    authority = F.regexp_extract(rest, r"^([^/?#]*)", 1)
-    after = F.substr(rest, F.length(authority) + 1, F.lit(1 << 30))
-    first_segment = F.split(after, "/", 2).getItem(0)
-    host = F.when(authority != "", authority).otherwise(first_segment)
-    host = F.regexp_replace(F.replace(host, F.lit("www."), F.lit("")), r"^\.+|\.+$", "")
-    return F.when(url.isNull(), F.lit("unknown")).when(host == "", F.lit("unknown")).otherwise(host)
+    """Host of a URL or bare domain, with user info and port; 'unknown' when there is none."""
+    rest = F.regexp_replace(F.lower(unicode_trim(url)), "^[a-z][a-z0-9+.-]*://", "")
+    host = F.replace(F.regexp_extract(rest, "^[^/?#]*", 0), F.lit("www."), F.lit(""))
+    host = F.regexp_replace(host, r"^\.+|\.+$", "")
+    return F.when(url.isNull() | (host == ""), F.lit("unknown")).otherwise(host)
 
 
 # ISO-8601 subset accepted as a posting time.

@@ -73,12 +73,17 @@ def _w(x) -> Column:
     return F.lit(float(x))
 
 
+def looks_coordinated(posts: str, authors: str, terms: str, hours: Column) -> Column:
+    """The gate for coordination: enough posts, authors and terms within a short time."""
+    return ((F.col(posts) >= CLUSTER_MIN_SIZE) & (F.col(authors) >= CLUSTER_MIN_AUTHORS)
+            & (F.col(terms) >= CLUSTER_MIN_TERMS) & (hours <= CLUSTER_MAX_HOURS))
+
+
 def coordination_risk(clusters: DataFrame) -> DataFrame:
     """Clusters passing the gate (size, authors, terms, span) with coordination
     risk, confidence and reasons."""
     p = size_bound(clusters)
-    gate = ((F.col("cluster_size") >= CLUSTER_MIN_SIZE) & (F.col("cluster_author_nunique") >= CLUSTER_MIN_AUTHORS)
-            & (F.col("signature_term_count") >= CLUSTER_MIN_TERMS) & (F.col("cluster_window_hours") <= CLUSTER_MAX_HOURS))
+    gate = looks_coordinated("cluster_size", "cluster_author_nunique", "signature_term_count", F.col("cluster_window_hours"))
     kept = clusters.filter(gate).crossJoin(F.broadcast(p))  # one row
     log3 = math.log1p(2.0)
     size_risk = clip01((F.log1p(F.col("cluster_size").cast("double")) - log3) / (F.log1p(F.col("_p")) - log3))

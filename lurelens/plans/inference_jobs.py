@@ -14,11 +14,12 @@ from lurelens.operators.content import featurize
 from lurelens.operators.inference import flat_predictions, score_new_posts
 from lurelens.operators.joins import join_profile
 from lurelens.plans.corpus import Corpus, cached_vocabulary
-from lurelens.plans.training import ensure_context, train_text_model
+from lurelens.plans.training import check_holdout, ensure_context, train_text_model
 from lurelens.sources import uploads as U
+from lurelens.sources.exports import round_trip_csv
 from lurelens.sources.stores import save_model
 from lurelens.sources.stores import ScoringContext
-from lurelens.sources.tables import materialize, new_work_dir, read_table
+from lurelens.sources.tables import WorkTables, materialize, new_work_dir, read_table
 
 
 def _vocab(spark, data_dir):
@@ -112,6 +113,14 @@ def score_text_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
                      .alias("nlp_raw_text_risk"))
 
 
+def model_holdout_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many unseen confident posts reach each model score that can raise a risk."""
+    corpus = Corpus(spark, data_dir)
+    with WorkTables(spark, "holdout") as work:
+        labelled = work.store(M.pseudo_labels(corpus.scored_view, corpus.vocab).select("post_id", "label", "normalized_text", "narrative_signature"))
+        return materialize(check_holdout(labelled, corpus.vocab), "holdout-check")
+
+
 # ---- scenarios --------------------------------------------------------------
 
 def scenario_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,10 +307,7 @@ def score_csv_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_submission_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the submission of all uploaded files as CSV and read it back."""
     rows = submission(_score_uploads(spark, data_dir, "auto")).drop("source_column")
-    out = new_work_dir(spark, "submission")
-    options = {"header": True, "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(**options).csv(out)
-    return spark.read.options(multiLine=True, **options).schema(rows.schema).csv(out)
+    return round_trip_csv(rows, new_work_dir(spark, "submission"))
 
 
 def batch_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from lurelens.operators import reports as R
 from lurelens.plans.corpus import Corpus
 from lurelens.plans.training import train_text_model
 from lurelens.sources import stores
+from lurelens.sources.exports import round_trip_csv
 from lurelens.sources.tables import new_work_dir
 
 SCORE_COLUMNS = ("post_id", "content_risk", "author_risk", "coordination_risk", "author_available",
@@ -61,12 +62,7 @@ def filter_by_reason_job(spark: SparkSession, data_dir: str, codes: tuple[str, .
 def export_scored_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the scored export (fixed columns, 350-character preview, highest risk first) as CSV."""
     view = R.export_view(Corpus(spark, data_dir).scored_view).orderBy(F.col("risk_score").desc(), F.col("post_id"))
-    out = new_work_dir(spark, "scored_export")
-    # Nulls, empty texts, outer spaces and microseconds all survive the round trip.
-    csv_options = {"header": True, "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
-                   "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    view.write.options(**csv_options).mode("overwrite").csv(out)
-    return spark.read.options(multiLine=True, **csv_options).schema(view.schema).csv(out)
+    return round_trip_csv(view, new_work_dir(spark, "scored_export"))
 
 
 def language_platform_map_job(spark, data_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelens.config import NLP_ALPHA, NLP_HASH_DIM
+from lurelens.functions.lexicon import Vocabulary
 from lurelens.operators import textmodel as M
 from lurelens.plans.corpus import Corpus
 from lurelens.sources import stores
@@ -16,7 +17,11 @@ from lurelens.sources.tables import stable_work_dir
 
 def train_text_model(corpus: Corpus) -> tuple[DataFrame | None, dict]:
     """Pseudo-label, balance and train; returns (weights or None, metadata)."""
-    labelled = M.pseudo_labels(corpus.scored, corpus.vocab)
+    return fit_text_model(M.pseudo_labels(corpus.scored, corpus.vocab), corpus.vocab)
+
+
+def fit_text_model(labelled: DataFrame, vocab: Vocabulary) -> tuple[DataFrame | None, dict]:
+    """Balance and train on labelled posts; returns (weights or None, metadata)."""
     sample, plan = M.balanced_sample(labelled.select("post_id", "label", "normalized_text"))
     meta = {
         "model_version": M.MODEL_NAME,
@@ -31,7 +36,7 @@ def train_text_model(corpus: Corpus) -> tuple[DataFrame | None, dict]:
     if not plan.trained:
         meta.update({"positive_doc_features": 0, "negative_doc_features": 0})
         return None, meta
-    training = M.add_feature_ids(sample, "normalized_text", corpus.vocab)
+    training = M.add_feature_ids(sample, "normalized_text", vocab)
     sums = training.groupBy("label").agg(F.sum("feature_count").alias("n")).collect()
     by = {r["label"]: int(r["n"] or 0) for r in sums}
     meta.update({"positive_doc_features": by.get(1, 0), "negative_doc_features": by.get(0, 0)})
@@ -81,3 +86,24 @@ def ensure_context(spark: SparkSession, data_dir: str) -> stores.ScoringContext:
     if not stores.is_complete(spark, path):
         build_context(spark, data_dir, path)
     return stores.load_context(spark, path)
+
+
+def check_holdout(labelled: DataFrame, vocab: Vocabulary, thresholds: tuple[float, ...] = (0.70, 0.80, 0.90)) -> DataFrame:
+    """Train on some of the labelled posts and count how many of the others reach each threshold.
+
+    Whole narratives are held out, about three in sixteen, chosen by their digest, so
+    that no copy of a training post is among the unseen ones. The reached counts are null
+    if either class has too few posts to train on.
+    """
+    held = F.substring(F.md5("narrative_signature"), 1, 1).isin("0", "1", "2")
+    weights, meta = fit_text_model(labelled.where(~held), vocab)
+    unseen = labelled.where(held).select("post_id", "label", "normalized_text")
+    score = F.lit(None).cast("double")
+    if weights is not None:
+        unseen = M.add_feature_ids(unseen, "normalized_text", vocab)
+        score = M.text_model_score(F.col("feature_ids"), M.weight_vector(weights), meta["scale"])
+    positive, negative = F.col("label") == 1, F.col("label") == 0
+    reached = [F.struct(F.lit(t).alias("threshold"), *[F.count_if(c & (F.col("score") >= t)).alias(n) for c, n in ((positive, "positives_reached"), (negative, "negatives_reached"))]) for t in thresholds]
+    counts = unseen.select("label", score.alias("score")).agg(F.count_if(positive).alias("positives"), F.count_if(negative).alias("negatives"), F.array(*reached).alias("reached"))
+    rows = counts.select("positives", "negatives", F.explode("reached").alias("r"))
+    return rows.select("r.threshold", "positives", "negatives", *[F.when(F.lit(weights is not None), F.col(f"r.{c}")).alias(c) for c in ("positives_reached", "negatives_reached")])

@@ -85,6 +85,11 @@ def test_normalize_matches_python(spark):
     ("www.", "unknown"),
     ("chirpline.example/p/1?x=2", "chirpline.example"),
     ("https:///only/path", "unknown"),
+    ("https://?q=1", "unknown"),
+    ("https:///x", "unknown"),
+    ("a.example/r?to=http://b.example", "a.example"),
+    ("git+ssh://x.example#top", "x.example"),
+    ("1http://x.example", "1http:"),
 ])
 def test_platform_domain(spark, url, expected):
     df = spark.createDataFrame([(url,)], "u string")
