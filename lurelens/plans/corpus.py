@@ -22,6 +22,10 @@ from lurelens.sources.posts import clean_posts, conform_raw_posts
 from lurelens.sources.tables import materialize, read_table
 
 
+# What profiles, scores and the reports by place, time, account and reason are made from.
+SCORING_COLUMNS = ("post_id", "author_hash", "date_ts", "platform_domain", "language", "primary_theme", "text_signature", "keyword_signature",
+                   "narrative_signature", "signature_term_count", "is_weak", "content_risk", "content_reason_codes")
+
 _VOCAB_CACHE: dict = {}
 
 
@@ -55,9 +59,10 @@ def text_partitions(spark: SparkSession) -> int:
 class Corpus:
     """Lazily built stages of corpus scoring over ``<data_dir>/posts.parquet``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, posts: DataFrame | None = None, texts: bool = True):
-        """``texts=False`` stores no post texts, for reports that only count and average."""
-        self.texts = texts
+    def __init__(self, spark: SparkSession, data_dir: str, posts: DataFrame | None = None, texts: bool = True, signals: bool = True):
+        """For reports that only count and average: ``texts=False`` stores no post texts,
+        and ``signals=False`` none of the figures that content risk is made from."""
+        self.texts, self.signals = texts, signals
         self.spark = spark
         self.data_dir = data_dir
         self._posts = posts
@@ -88,7 +93,10 @@ class Corpus:
     def features_stored(self) -> DataFrame:
         """``features`` materialised once as Parquet for jobs that read it several times."""
         features = self.features.drop("folded_text")
-        if not self.texts:
+        if not self.signals:
+            # Clusters show an example, which these reports don't.
+            features = features.select(*SCORING_COLUMNS, F.lit("").alias("example_text"))
+        elif not self.texts:
             features = features.withColumn("example_text", N.example_text(F.col("original_text"))).drop("original_text", "normalized_text", "english_keywords")
         return materialize(features, "features")
 
@@ -112,7 +120,7 @@ class Corpus:
 
     @functools.cached_property
     def author_gaps(self) -> DataFrame:
-        return A.author_gaps(self.prepared)
+        return A.author_gaps(self.__dict__.get("features_stored", self.prepared))
 
     @functools.cached_property
     def author_profiles(self) -> DataFrame:

@@ -20,8 +20,8 @@ SCORE_COLUMNS = ("post_id", "content_risk", "author_risk", "coordination_risk",
 
 
 def _counted(spark: SparkSession, data_dir: str) -> Corpus:
-    """The corpus for reports that show no texts, so none are stored."""
-    return Corpus(spark, data_dir, texts=False)
+    """The corpus for reports that only count posts, so that little is stored."""
+    return Corpus(spark, data_dir, texts=False, signals=False)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def reason_breakdown_job(spark, data_dir):
 
 
 def trigger_breakdown_job(spark, data_dir):
-    c = _counted(spark, data_dir)
+    c = Corpus(spark, data_dir, texts=False)
     return R.trigger_breakdown(c.scored, c.vocab)
 
 
@@ -125,7 +125,7 @@ def risk_heatmap_job(spark, data_dir):
 
 
 def content_contributions_job(spark, data_dir):
-    return R.content_contributions(_scored(spark, data_dir))
+    return R.content_contributions(Corpus(spark, data_dir, texts=False).scored_view)
 
 
 def component_contributions_job(spark, data_dir):
