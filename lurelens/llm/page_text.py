@@ -22,8 +22,8 @@ from lurelens.sources.tables import read_table
 
 # Comments, scripts and styles run to their end mark, or to the end of the page without one.
 NOT_TEXT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^<>]*>", re.I | re.S)
-# A tag; quoted values may hold ">". Each alternative ends at the next "<" or within a bound, so the search stays linear.
-TAG = re.compile(r"""<(/?)([A-Za-z][^\s/<>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+|[^>]{0,5000})>""")
+# A tag; quoted values may hold tags of their own. What follows a value tells whether its last quote really ends it. Each part is bounded and never read twice, so the search stays linear.
+TAG = re.compile(r"""<(/?)([A-Za-z][^\s/<>]*)((?:[^<>"']|"[^"]{0,5000}+"(?=[\s/>])|'[^']{0,5000}+'(?=[\s/>]))*+|[^>]{0,5000}+)>""")
 ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,8 +32,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 SILENT = frozenset("script style noscript template head title iframe object svg math canvas audio video select option textarea button fieldset dialog".split())
 # What a head may hold. Anything else ends it, also where its end tag is left out, unless it stands within one of these.
 HEAD_CONTENT = frozenset("html head base basefont bgsound link meta title style script noscript template".split())
-# Forms with less text than this are labels and hints around their controls; longer ones wrap parts of the page, or all of it.
-SHORT_FORM = 300
+# Inputs that a reader doesn't fill in.
+NO_ANSWER = frozenset("hidden submit button image reset".split())
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote center details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset({"ul", "ol", "dl", "table", "select"})
@@ -43,61 +43,78 @@ BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|aside|widget|footer|foot|header|masthead|topbar|toolbar|"
     r"comments?|commentlist|disqus|repl(?:y|ies)|respond|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|"
     r"related|recommended|recirc\w*|trending|pagination|pager|copyright|legal|disclaimer|tags|hidden|skip|contentinfo|complementary|navigation|dialog)(?:$|[\s_-])", re.I)
+# Class names such as "has-sidebar" and "comments-open" describe the page, not the element.
+PAGE_STATE = re.compile(r"(?:has|no|with|without)[-_]\S*|\S*[-_](?:open|closed)", re.I)
+LANDMARKS = frozenset({"article", "main", "h1"})
 
 # Classifier weights: evidence for content is positive.
 WEIGHTS = {
     "article": 3.0, "main": 2.0, "content name": 1.5, "boilerplate name": -8.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "menu": -9.0, "header": -4.0,
-    "heading": 0.5, "paragraph": 0.6, "list item": -0.3, "length": 0.5, "link share": -3.0, "bias": 0.3,
+    "heading": 0.5, "paragraph": 0.6, "list item": -0.3, "length": 0.5, "link share": -3.0, "form label": -6.0, "bias": 0.3,
 }
 NEXT_BLOCK = 0.5
 SAME_PARENT = 0.7
 
 
+def is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(re.search(r"display\s*:\s*none", values.get("style", "")))
+
+
+def attributes(attrs: str) -> dict[str, str]:
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attrs)} if attrs.strip(" /") else {}
+
+
 class Element:
-    """An open element: its classifier evidence, inherited from its parents, whether its text is never read, and the form it lies in."""
+    """An element: its own evidence, whether its text is never read, and the form it lies in."""
 
-    __slots__ = ("tag", "score", "silent", "kinds", "form", "form_chars")
+    __slots__ = ("tag", "parent", "kind", "silent", "form", "chars", "landmark", "blocks", "labels", "score", "kinds")
 
-    def __init__(self, tag: str, attrs: str = "", parent: Element | None = None):
-        self.tag = tag
-        self.silent = tag in SILENT or parent is not None and parent.silent
-        self.score = parent.score if parent else 0.0
-        self.kinds = parent.kinds if parent else frozenset()
+    def __init__(self, tag: str, values: dict[str, str], parent: Element | None = None):
+        self.tag, self.parent = tag, parent
+        self.silent = tag in SILENT or parent is not None and parent.silent or is_hidden(values)
         self.form = parent.form if parent and parent.form else self if tag == "form" else None
-        self.form_chars = 0
-        kind = tag if tag in WEIGHTS else ""
-        if attrs.strip(" /"):
-            values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attrs)}
-            names = " ".join(values.get(k, "") for k in ("class", "id", "role"))
-            if tag not in ("body", "html", "article", "main") and BOILERPLATE_NAMES.search(names):
-                kind = kind or "boilerplate name"
-            elif not kind and CONTENT_NAMES.search(names):
-                kind = "content name"
-            if "hidden" in values or values.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", values.get("style", "")):
-                self.silent = True
+        self.chars = self.blocks = self.labels = 0  # of a form: its text blocks, and those next to a control
+        self.landmark = False
+        self.kind = tag if tag in WEIGHTS else ""
+        names = " ".join(n for k in ("class", "id", "role") for n in values.get(k, "").split() if not PAGE_STATE.fullmatch(n))
+        if tag not in ("body", "html", "article", "main") and BOILERPLATE_NAMES.search(names):
+            self.kind = self.kind or "boilerplate name"
+        elif not self.kind and CONTENT_NAMES.search(names):
+            self.kind = "content name"
+
+    def settle(self, page_chars: int) -> None:
+        """Add up the evidence from the page down to this element; its parent must be settled."""
+        self.score, self.kinds = (self.parent.score, self.parent.kinds) if self.parent else (0.0, frozenset())
+        kind = self.kind
         if kind == "header" and self.kinds & {"article", "main"}:
             kind = ""  # the heading of the article itself
+        if kind == "boilerplate name" and self.landmark and 2 * self.chars > page_chars:
+            kind = ""  # a wrapper of the page, whatever its name
         if kind and kind not in self.kinds:
             self.kinds = self.kinds | {kind}
             self.score += WEIGHTS[kind]
 
 
 class Block:
-    __slots__ = ("parts", "linked", "element")
+    __slots__ = ("parts", "linked", "element", "label")
 
     def __init__(self, element: Element):
-        self.parts, self.linked, self.element = [], 0, element
+        self.parts, self.linked, self.element, self.label = [], 0, element, False
 
 
 class BlockReader:
     """Collects the text blocks of a page with the element each lies in."""
 
     def __init__(self, html: str):
-        self.stack = [Element("")]
+        self.stack = [Element("", {})]
+        self.elements = self.stack[:]
         self.tags: Counter[str] = Counter()
+        self.seen: set[str] = set()  # landmarks
         self.blocks: list[Block] = []
         self.open: Block | None = None
         self.in_link = False
+        self.muted: list[str] = []  # a hidden inline element and those of the same name within it
+        self.asked: Element | None = None  # the form whose control came last, if no text came since
         html, at = NOT_TEXT.sub("", html), 0
         for m in TAG.finditer(html):
             if m.start() > at:
@@ -105,6 +122,11 @@ class BlockReader:
             at = m.end()
             (self.end_tag if m[1] else self.start_tag)(m[2].lower(), m[3])
         self.text(html[at:])
+        for e in reversed(self.elements):
+            if e.parent:
+                e.parent.chars += e.chars
+        for e in self.elements:
+            e.settle(self.elements[0].chars)
 
     def close(self, tags: set[str], barrier: frozenset[str] = frozenset()) -> None:
         """Close the innermost open element of ``tags``, unless one of ``barrier`` lies within it."""
@@ -124,34 +146,65 @@ class BlockReader:
         if tag == "a":
             self.in_link = True
         if tag in INLINE:
+            if self.muted:
+                self.muted += [tag] * (tag == self.muted[0])
+            elif attrs and tag not in VOID and is_hidden(attributes(attrs)):
+                self.muted = [tag]
             return
-        self.open, self.in_link = None, False
+        self.open, self.in_link, self.muted = None, False, []
+        values = attributes(attrs)
+        if tag in ("select", "textarea") or tag == "input" and values.get("type", "").lower() not in NO_ANSWER:
+            self.control()
         if tag in CLOSES_PARAGRAPH:
             self.close({"p"}, CLOSES_PARAGRAPH - {"p"})
         elif tag in CLOSES_ITSELF:
             self.close(CLOSES_ITSELF[tag], LISTS)
         if tag not in VOID:
             self.tags[tag] += 1
-            self.stack.append(Element(tag, attrs, self.stack[-1]))
+            self.stack.append(Element(tag, values, self.stack[-1]))
+            self.elements.append(self.stack[-1])
+            if tag in LANDMARKS and tag not in self.seen and self.stack[-1].kind != "boilerplate name" and not BOILERPLATE_NAMES.search(values.get("class", "")):
+                self.seen.add(tag)
+                for e in self.stack:
+                    e.landmark = True
+
+    def control(self) -> None:
+        """Note a form control: the text right before it and right after it are its labels."""
+        self.asked = self.stack[-1].form
+        if self.asked and self.blocks and self.blocks[-1].element.form is self.asked:
+            self.label(self.blocks[-1])
+
+    def label(self, block: Block) -> None:
+        if not block.label:
+            block.label = True
+            block.element.form.labels += 1
 
     def end_tag(self, tag: str, _: str) -> None:
         if tag == "a":
             self.in_link = False
-        elif tag not in INLINE:
-            self.open = None
+        if tag in INLINE:
+            if self.muted and tag == self.muted[0]:
+                self.muted.pop()
+        else:
+            self.open, self.muted = None, []
             self.close({tag})
 
     def text(self, data: str) -> None:
         if self.stack[-1].tag == "head" and data and not data.isspace():
             self.close({"head"})
-        if self.stack[-1].silent or self.open is None and (not data or data.isspace()):
+        if self.muted or self.stack[-1].silent or self.open is None and (not data or data.isspace()):
             return
         if self.open is None:
             self.open = Block(self.stack[-1])
             self.blocks.append(self.open)
+            form = self.open.element.form
+            if form:
+                form.blocks += 1
+                if self.asked is form:
+                    self.label(self.open)
+            self.asked = None
         self.open.parts.append(entities.unescape(data))
-        if self.open.element.form:
-            self.open.element.form.form_chars += len(data.strip())
+        self.open.element.chars += len(data.strip())
         if self.in_link:
             self.open.linked += len(data)
 
@@ -160,7 +213,10 @@ def content_score(block: Block, text: str) -> float:
     """Evidence that a block is content; negative for boilerplate."""
     tag = block.element.tag
     kind = "heading" if len(tag) == 2 and tag[0] == "h" and tag[1].isdigit() else {"p": "paragraph", "pre": "paragraph", "blockquote": "paragraph", "li": "list item"}.get(tag)
-    return (WEIGHTS["bias"] + block.element.score + (WEIGHTS[kind] if kind else 0.0)
+    # Labels are short, and most text of a form that asks questions is next to a control; a form around the whole page has few such places.
+    form = block.element.form
+    label = form.labels / form.blocks * min(1.0, 80 / len(text)) if block.label else 0.0
+    return (WEIGHTS["bias"] + block.element.score + (WEIGHTS[kind] if kind else 0.0) + WEIGHTS["form label"] * label
             + WEIGHTS["length"] * math.log1p(len(text) / 20) + WEIGHTS["link share"] * min(1.0, block.linked / len(text)))
 
 
@@ -221,8 +277,7 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
 def main_text(html: str) -> str:
     """The content blocks of a page in page order, joined by single spaces."""
-    read = [b for b in BlockReader(html).blocks if not b.element.form or b.element.form.form_chars >= SHORT_FORM]
-    found = [(b, t) for b in read if (t := " ".join("".join(b.parts).split()))]
+    found = [(b, t) for b in BlockReader(html).blocks if (t := " ".join("".join(b.parts).split()))]
     scores = [content_score(b, t) for b, t in found]
     edges, last = [], {}
     for i, (block, _) in enumerate(found):
@@ -240,7 +295,7 @@ def main_text(html: str) -> str:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:
     """Main text of each page: id, the ``keep`` columns, text, n_chars (code points).
 
-    Menus, headers, footers, sidebars, notices, adverts, form controls, short forms,
+    Menus, headers, footers, sidebars, notices, adverts, form controls and their labels,
     scripts and reader comments are left out, and nothing else. Character references are decoded and
     white space inside a block becomes one space. A null, empty or text-free page
     gives an empty text; repeated rows give repeated results.

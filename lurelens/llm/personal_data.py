@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -150,13 +151,34 @@ def disguised_spans(text: str) -> list[Span]:
     return numbers + [(kind, *new.source(a, b)) for kind, a, b in plain_spans(new.text)]
 
 
+class Taken:
+    """Ranges of a text that are taken, merged and in order, so that any range is checked at once."""
+
+    def __init__(self, spans: list[Span]):
+        self.start, self.end = [], []
+        for a, b in sorted(s[1:] for s in spans):
+            if self.end and a < self.end[-1]:
+                self.end[-1] = max(self.end[-1], b)
+            else:
+                self.start.append(a)
+                self.end.append(b)
+
+    def add(self, a: int, b: int) -> bool:
+        """Take a range if none of it is taken yet; tells whether it was."""
+        at = bisect_left(self.start, b)
+        if at and self.end[at - 1] > a:
+            return False
+        self.start.insert(at, a)
+        self.end.insert(at, b)
+        return True
+
+
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """(plain spans, all spans): disguised ones are added where no plain one of any kind overlaps them."""
     plain = plain_spans(text)
     every = list(plain)
-    for span in disguised_spans(text):
-        if all(span[2] <= a or b <= span[1] for _, a, b in every):
-            every.append(span)
+    taken = Taken(plain)
+    every += [span for span in disguised_spans(text) if taken.add(*span[1:])]
     return plain, sorted(every, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

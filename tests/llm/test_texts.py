@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lurelens.llm.page_text import extract_main_text, main_text, minimum_cut
-from lurelens.llm.personal_data import IP, find_emails, find_personal_data, find_spans
+from lurelens.llm.personal_data import IP, disguised_spans, find_emails, find_personal_data, find_spans
 from lurelens.llm.quality import PassageAttention, encode_passages, is_held_out, score_quality, train_quality_model
 from lurelens.llm.token_counts import TokenCounter, count_tokens
 
@@ -85,7 +85,7 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "v", ""), (4, "w", "no markup < 5")], "page_id long, url string, html string")
     rows = {x.page_id: (x.url, x.text, x.n_chars) for x in extract_main_text(pages).collect()}
     assert rows == {1: ("u", "Title First part & more of it. Short.", 37), 2: (None, "", 0), 3: ("v", "", 0), 4: ("w", "no markup < 5", 13)}
-    for broken in ("<!--", "<b ", "<p>a", "&", "<div>"):
+    for broken in ("<!--", "<b ", "<b \"", "<b x='", "<p>a", "&", "<div>", "<span hidden>", "<form><input>a"):
         main_text(broken * 20_000)
 
 
@@ -101,6 +101,41 @@ def test_text_after_an_unclosed_head_or_inside_a_page_wide_form(page):
     assert main_text(page.format(ARTICLE)) == " ".join(re.sub("<[^>]*>", " ", ARTICLE).split())
 
 
+@pytest.mark.parametrize("page, found", [
+    ("<div class='layout has-sidebar'><article>{}</article><div class=sidebar><p>About me and my two dogs.</p></div></div>", True),
+    ("<div class=no-sidebar><div class='post comments-open'>{}</div></div>", True),
+    ("<div class='page sidebar'><h1>News</h1>{}</div>", True),
+    ("<div title='see <i>this</i> note'>{}</div>", True),
+    ("<p title=\"it's > that\">Short.</p>{}<span style='display:none'>secret <span>words</span> here</span>", True),
+    ("<form method=post><input type=hidden name=state>{}<input type=submit></form>", True),
+    ("<article>{}</article><div class=comments>" + "<article class=comment><p>I once lived by this river and still think of it every day.</p></article>" * 9 + "</div>", True),
+])
+def test_page_shapes_that_keep_their_text(page, found):
+    text = "<p>The river rises in the hills and runs through four towns.</p><p>It meets the sea near the old harbour.</p>"
+    got = main_text(page.format(text))
+    assert "The river rises in the hills and runs through four towns. It meets the sea near the old harbour." in got
+    assert not any(w in got for w in ("dogs", "secret", "note", "that", "lived"))
+
+
+def test_questions_of_a_form_are_left_out():
+    questions = "".join(f"<p>How often did you visit place number {i} this year?</p><input type=radio name=q{i}> Never <input type=radio name=q{i}> Often" for i in range(8))
+    assert main_text(f"<body>{ARTICLE}<form>{questions}<button>Send</button></form></body>") == main_text(f"<body>{ARTICLE}</body>") != ""
+
+
+def test_spans_are_checked_in_order():
+    # Made-up addresses; none belongs to anyone.
+    r = random.Random(2)
+    for _ in range(300):
+        text = " ".join(r.choice(["a@b.example", "jоe@b.example", "joe at b dot example", "1.2.3.4", "x", "１.2.3.4", "+1 415 555 2671"]) for _ in range(r.randint(0, 12)))
+        plain, every = find_spans(text)
+        added = []
+        for span in disguised_spans(text):
+            if all(span[2] <= a or b <= span[1] for _, a, b in plain + added):
+                added.append(span)
+        assert sorted(every) == sorted(plain + added)
+    assert len(find_spans("a@b.example " * 100_000 + "jоe@b.example")[1]) == 100_001
+
+
 def test_text_that_ends_a_head():
     assert main_text("<head><title>A <b>bold</b> title</title><noscript><img src=x>Off</noscript>Hello <i>there</i>") == "Hello there"
 
