@@ -9,6 +9,10 @@ import numpy as np
 LINKS = 16
 CANDIDATES = 48
 BLOCK = 512
+# Links back that a node keeps from the first nodes inserted; these span the data and lead into every cluster.
+OLDEST = 8
+# Nodes kept in view on the upper layers.
+UPPER_BEAM = 24
 
 
 @dataclass
@@ -19,6 +23,13 @@ class Graph:
     links: list[np.ndarray]
 
 
+def fit_single(x: np.ndarray) -> tuple[np.ndarray, float]:
+    """(centre, scale) that bring vectors near 0 and 1, where single precision tells them apart."""
+    size = np.abs(x).max(initial=0) or 1.0
+    centre = (x / size).mean(0) * size
+    return centre, float(np.abs(x / size - centre / size).max(initial=0) * size) or 1.0
+
+
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
 
@@ -52,9 +63,12 @@ def layer_links(x: np.ndarray, limit: int) -> np.ndarray:
         targets.append(near[row, column])
         lengths.append(d[row, column])
     source, target, length = map(np.concatenate, (sources, targets, lengths))
-    # A node keeps its own links first, then the shortest links back to it.
+    # A node keeps its own links first, then a few links back from the oldest nodes, then the shortest.
+    oldest = np.lexsort((source, target))
+    early = np.zeros(len(source), bool)
+    early[oldest] = np.arange(len(source)) - np.searchsorted(target[oldest], target[oldest]) < OLDEST
     ends, others = np.r_[source, target], np.r_[target, source]
-    order = np.lexsort((np.r_[length, length], np.arange(2 * len(source)) >= len(source), ends))
+    order = np.lexsort((np.r_[length, length], np.r_[np.zeros(len(source), int), 2 - early], ends))
     ends, others = ends[order], others[order]
     place = np.arange(len(ends)) - np.searchsorted(ends, ends)
     links = np.full((n, limit), -1, np.int32)
@@ -70,35 +84,19 @@ def build(x: np.ndarray, seed: int = 0) -> Graph:
     return Graph(nodes, [layer_links(x[n], 2 * LINKS if len(n) == len(x) else LINKS) for n in nodes])
 
 
-def search(x: np.ndarray, graph: Graph, queries: np.ndarray, width: int) -> np.ndarray:
-    """Up to ``width`` near rows of ``x`` for each query (-1: none); all queries walk the graph in step."""
-    every = np.arange(len(queries))
-
+def search_layer(x: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray, width: int) -> np.ndarray:
+    """Up to ``width`` near rows of ``x`` for each query (-1: none), reached from its ``entry`` rows; all queries walk in step."""
     def distances(who: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         gap = x[nodes] - queries[who][:, None]
         return np.where(nodes >= 0, np.einsum("ijk,ijk->ij", gap, gap), np.inf)
 
-    at = np.full(len(queries), graph.nodes[0][0])
-    for nodes, links in zip(graph.nodes[:-1], graph.links[:-1], strict=True):
-        best, moving = distances(every, at[:, None])[:, 0], every
-        while len(moving):
-            near = links[np.searchsorted(nodes, at[moving])]
-            near = np.where(near >= 0, nodes[near], -1)
-            d = distances(moving, near)
-            low = d.argmin(1)
-            found = d[np.arange(len(d)), low]
-            better = found < best[moving]
-            moving, low, found, near = moving[better], low[better], found[better], near[better]
-            at[moving], best[moving] = near[np.arange(len(near)), low], found
-
-    width = min(width, len(x))
-    beam = np.full((len(queries), width), -1, np.int64)
-    reach = np.full((len(queries), width), np.inf)
-    done = np.ones((len(queries), width), bool)
-    beam[:, 0], reach[:, 0], done[:, 0] = at, distances(every, at[:, None])[:, 0], False
-    seen = np.zeros((len(queries), len(x)), bool)
-    seen[every, at] = True
-    links, active = graph.links[-1], every
+    active = np.arange(len(queries))
+    width = max(min(width, len(x)), entry.shape[1])
+    more = ((0, 0), (0, width - entry.shape[1]))
+    beam = np.pad(entry, more, constant_values=-1)
+    reach, done = np.pad(distances(active, entry), more, constant_values=np.inf), beam < 0
+    seen = np.zeros((len(queries), len(x) + 1), bool)  # the last column takes the missing ones
+    seen[active[:, None], beam] = True
     while len(active):
         nearest = np.where(done[active], np.inf, reach[active]).argmin(1)
         done[active, nearest] = True
@@ -106,11 +104,20 @@ def search(x: np.ndarray, graph: Graph, queries: np.ndarray, width: int) -> np.n
         near = np.where(seen[active[:, None], near], -1, near)
         row, column = np.nonzero(near >= 0)
         seen[active[row], near[row, column]] = True
-        d = distances(active, near)
-        all_d = np.hstack([reach[active], d])
+        all_d = np.hstack([reach[active], distances(active, near)])
         order = np.argsort(all_d, axis=1, kind="stable")[:, :width]
         reach[active] = np.take_along_axis(all_d, order, 1)
         beam[active] = np.take_along_axis(np.hstack([beam[active], near]), order, 1)
         done[active] = np.take_along_axis(np.hstack([done[active], near < 0]), order, 1)
         active = active[~done[active].all(1)]
     return beam
+
+
+def search(x: np.ndarray, graph: Graph, queries: np.ndarray, width: int) -> np.ndarray:
+    """Up to ``width`` near rows of ``x`` for each query (-1: none), found from the top layer down."""
+    found = np.full((len(queries), 1), graph.nodes[0][0], np.int64)
+    for layer, (nodes, links) in enumerate(zip(graph.nodes, graph.links, strict=True), 1):
+        entry = np.where(found >= 0, np.searchsorted(nodes, found), -1)
+        found = search_layer(x[nodes], links, queries, entry, width if layer == len(graph.nodes) else UPPER_BEAM)
+        found = np.where(found >= 0, nodes[found], -1)
+    return found

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lurelens.llm.hnsw import Graph, build, search
+from lurelens.llm.hnsw import Graph, build, fit_single, search
 from lurelens.sources.tables import materialize, read_table
 
 SHARD_SIZE = 8192
@@ -37,9 +37,11 @@ def build_index(vectors: DataFrame, k: int) -> DataFrame:
     shards = max(1, -(-nodes.count() // SHARD_SIZE))
 
     def to_graph(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.assign(first=rows["ids"].str[0]).sort_values("first", kind="stable")
+        # In random order, as neighbours that are inserted together leave the graph without long links.
+        rows = rows.assign(first=rows["ids"].str[0]).sort_values("first", kind="stable").sample(frac=1, random_state=0)
         x = np.stack(rows["v"].to_numpy())
-        graph = build(x.astype(np.float32))
+        centre, scale = fit_single(x)
+        graph = build(((x - centre) / scale).astype(np.float32))
         ids = rows["ids"].to_numpy()
         return pd.DataFrame([{
             "dims": key[0], "shard": key[1], "vectors": x.tobytes(), "member_of": np.repeat(np.arange(len(ids), dtype=np.int32), [len(i) for i in ids]), "members": np.concatenate(ids),
@@ -58,7 +60,9 @@ def shard_answers(index: pd.Series, ids: np.ndarray, queries: np.ndarray, k: int
         nodes.append(np.asarray(index["nodes"])[node_at:node_at + n])
         links.append(np.asarray(index["links"])[link_at:link_at + n * width].reshape(n, width))
         node_at, link_at = node_at + n, link_at + n * width
-    found = search(x.astype(np.float32), Graph(nodes, links), queries.astype(np.float32), beam)
+    centre, scale = fit_single(x)
+    near, asked = (((a - centre) / scale).astype(np.float32) for a in (x, queries))
+    found = search(near, Graph(nodes, links), asked, beam)
     row, column = np.nonzero(found >= 0)
     node = found[row, column]
     score = np.concatenate([np.sqrt(((x[node[a:a + 65536]] - queries[row[a:a + 65536]]) ** 2).sum(1)) for a in range(0, len(node), 65536)])

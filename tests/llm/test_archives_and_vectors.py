@@ -4,8 +4,10 @@ import io
 import zipfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from lurelens.llm.hnsw import build, fit_single, search
 from lurelens.llm.neighbours import nearest_neighbours
 from lurelens.llm.web_archive import read_records, stored_members, write_packages
 from lurelens.sources.tables import new_work_dir
@@ -53,3 +55,31 @@ def test_neighbours_reach_high_recall(spark):
         hits += len(set(best) & set(own["vec_id"]))
     assert found["query_id"].nunique() == 30 and hits >= 0.95 * 300
     assert found[found["query_id"] == 5].sort_values("rank")["vec_id"].tolist() == list(range(100, 110))
+
+
+def clusters(r, n, spread):
+    return np.concatenate([r.normal(size=24) + spread * r.normal(size=(3000 // n, 24)) for _ in range(n)])
+
+
+@pytest.mark.parametrize("shape", ["even", "clustered", "many clusters", "far from zero", "huge"])
+def test_graph_reaches_every_part_of_the_data(shape):
+    r = np.random.default_rng(3)
+    x = {"even": lambda: r.normal(size=(3000, 24)), "clustered": lambda: clusters(r, 60, 0.01), "many clusters": lambda: clusters(r, 300, 0.02),
+         "far from zero": lambda: 100 + 0.01 * r.normal(size=(3000, 24)), "huge": lambda: 1e20 * r.normal(size=(3000, 24))}[shape]()
+    x = r.permutation(x)
+    centre, scale = fit_single(x)
+    near = ((x - centre) / scale).astype(np.float32)
+    asked = np.arange(0, 3000, 20)
+    hits = 0
+    for i, found in zip(asked, search(near, build(near), near[asked], 128), strict=True):
+        best = np.argsort(((x - x[i]) ** 2).sum(1))[:11]
+        hits += len(set(best) & set(found))
+    assert hits >= 0.95 * 11 * len(asked)
+
+
+def test_neighbours_in_clusters_stored_in_order_of_id(spark):
+    x = clusters(np.random.default_rng(4), 60, 0.05)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")).toPandas()
+    hits = sum(len(set(np.argsort(((x - x[q]) ** 2).sum(1))[1:11]) & set(own["vec_id"])) for q, own in found.groupby("query_id"))
+    assert hits >= 0.95 * 10 * 60
