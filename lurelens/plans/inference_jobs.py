@@ -11,9 +11,10 @@ from lurelens.functions.text import text_preview
 from lurelens.functions.unicode_fold import unicode_trim
 from lurelens.operators import textmodel as M
 from lurelens.operators.content import featurize
+from lurelens.operators.drift import feed_drift, value_counts
 from lurelens.operators.inference import flat_predictions, score_new_posts
 from lurelens.operators.joins import join_profile
-from lurelens.plans.corpus import Corpus, cached_vocabulary
+from lurelens.plans.corpus import Corpus, cached_vocabulary, text_partitions
 from lurelens.plans.training import check_holdout, ensure_context, train_text_model
 from lurelens.sources import uploads as U
 from lurelens.sources.exports import round_trip_csv
@@ -55,6 +56,19 @@ def context_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.col("_cf").isNotNull().alias("narrative_known"))
 
 
+def feed_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of arrival and text measure, how far the day's messages are from the corpus.
+
+    Shows when profiles, lexicon and text model no longer fit what arrives.
+    """
+    corpus = Corpus(spark, data_dir)
+    feed = read_table(spark, data_dir, "post_feed").select("message_id", "text", F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("day"))
+    messages = feed.repartition(text_partitions(spark), "message_id").dropDuplicates(["message_id"]).withColumn("keywords", F.lit(""))
+    with WorkTables(spark, "drift") as work:
+        by_day = work.store(value_counts(featurize(messages, corpus.vocab, text_col="text", keywords_col="keywords", sentiment_col=None), "day"))
+        return materialize(feed_drift(by_day, value_counts(corpus.features)), "feed-drift")
+
+
 def score_new_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every distinct feed message with its metadata against the saved context."""
     ctx = ensure_context(spark, data_dir)
