@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from lurelens.config import AUTHOR_BURST_SECONDS, AUTHOR_FEW_POSTS, AUTHOR_FEW_POSTS_FACTOR, AUTHOR_SUB_WEIGHTS
 from lurelens.operators.content import clip01
+from lurelens.sources.tables import materialize
 
 # A minute, a day, and no slices at all.
 GAP_SLICES_MICROS = (60 * 1_000_000, 86_400 * 1_000_000, None)
-# Gaps are counted in ranges of 2^36 microseconds (19 hours), then 2^18 (a quarter of a second), then one by one.
-GAP_RANGE_BITS = 18
+# Gaps are counted in ranges of 2^22 microseconds (four seconds) before they are looked at one by one.
+GAP_RANGE_BITS = 22
 
 # The same whole-table author counts in SQL over a ``posts`` view (for checks with
 # another engine).
@@ -76,39 +77,33 @@ def author_gaps(posts: DataFrame) -> DataFrame:
              .select("author_hash", F.unix_micros("date_ts").alias("_first"), F.unix_micros("date_ts").alias("_last")))
     gaps = []
     for width in GAP_SLICES_MICROS:
-        # One shuffle serves both the gaps in a slice and the ends that the next level reads.
-        sliced = spans.withColumn("_slice", F.floor(F.col("_first") / width) if width else F.lit(0)).repartition("author_hash", "_slice")
+        sliced = spans.withColumn("_slice", F.floor(F.col("_first") / width) if width else F.lit(0))
         before = F.lag("_last").over(Window.partitionBy("author_hash", "_slice").orderBy("_first"))
         gaps.append(sliced.withColumn("_before", before).filter(F.col("_before").isNotNull())
                     .select("author_hash", (F.col("_first") - F.col("_before")).alias("gap")))
         spans = sliced.groupBy("author_hash", "_slice").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")).drop("_slice")
-    lengths = functools.reduce(DataFrame.unionByName, gaps).groupBy("author_hash", "gap").agg(F.count(F.lit(1)).alias("n"))
-    pairs = lengths.groupBy("author_hash").agg(
-        F.sum(F.when(F.col("gap") <= AUTHOR_BURST_SECONDS * 1_000_000, F.col("n")).otherwise(0)).alias("author_burst_pairs"))
-    authors = authored.select("author_hash").distinct()
-    return (authors.join(pairs, "author_hash", "left").join(median_gaps(lengths), "author_hash", "left")
+    # Stored, as it is read twice and far smaller than what it is made from.
+    lengths = materialize(functools.reduce(DataFrame.unionByName, gaps).groupBy("author_hash", "gap").agg(F.count(F.lit(1)).alias("n")), "author-gaps")
+    return (authored.select("author_hash").distinct().join(gap_statistics(lengths), "author_hash", "left")
             .select("author_hash", "author_median_gap_seconds", F.coalesce("author_burst_pairs", F.lit(0)).alias("author_burst_pairs")))
 
 
-def median_gaps(lengths: DataFrame) -> DataFrame:
-    """Exact median per author, in seconds, of gaps counted as (author_hash, gap in microseconds, n).
+def gap_statistics(lengths: DataFrame) -> DataFrame:
+    """Per author, the exact median gap in seconds and the number of short gaps, from gaps
+    counted as (author_hash, gap in microseconds, n).
 
-    Gaps are counted in wide ranges, in narrower ones and one by one. Each step keeps the
-    one or two ranges that hold the middle gaps and looks only into those, so a task never
-    holds more than the ranges within a range, however many different gaps an author has.
+    Gaps are counted by range of length first. Only the one or two ranges that hold the
+    middle gaps are then looked into, so no task holds all the different gaps of an author.
     """
-    counts = [lengths.withColumnRenamed("gap", "range")]
-    for _ in range(2):
-        counts.append(counts[-1].groupBy("author_hash", F.shiftright("range", GAP_RANGE_BITS).alias("range")).agg(F.sum("n").alias("n")))
     author = Window.partitionBy("author_hash")
-    level = counts.pop().withColumns({"below": F.lit(0).cast("long"), "total": F.sum("n").over(author)})
-    while True:
-        upto = F.col("below") + F.sum("n").over(author.orderBy("range"))
-        middle = level.withColumn("upto", upto).where("upto > (total - 1) div 2 and upto - n <= total div 2")
-        if not counts:
-            return middle.groupBy("author_hash").agg((F.avg("range") / 1e6).alias("author_median_gap_seconds"))
-        kept = middle.select("author_hash", F.col("range").alias("wider"), "total", F.min(F.col("upto") - F.col("n")).over(author).alias("below"))
-        level = counts.pop().withColumn("wider", F.shiftright("range", GAP_RANGE_BITS)).join(kept, ["author_hash", "wider"]).drop("wider")
+    middle = (F.col("upto") > F.expr("(total - 1) div 2")) & (F.col("upto") - F.col("n") <= F.expr("total div 2"))
+    lengths = lengths.withColumn("range", F.shiftright("gap", GAP_RANGE_BITS))
+    short = F.when(F.col("gap") <= AUTHOR_BURST_SECONDS * 1_000_000, F.col("n")).otherwise(0)
+    ranges = lengths.groupBy("author_hash", "range").agg(F.sum("n").alias("n"), F.sum(short).alias("short"))
+    ranges = ranges.withColumns({"upto": F.sum("n").over(author.orderBy("range")), "total": F.sum("n").over(author), "pairs": F.sum("short").over(author)})
+    kept = ranges.where(middle).select("author_hash", "range", "total", "pairs", F.min(F.col("upto") - F.col("n")).over(author).alias("below"))
+    inside = lengths.join(kept, ["author_hash", "range"]).withColumn("upto", F.col("below") + F.sum("n").over(author.orderBy("gap")))
+    return inside.where(middle).groupBy("author_hash").agg((F.avg("gap") / 1e6).alias("author_median_gap_seconds"), F.max("pairs").alias("author_burst_pairs"))
 
 
 def volume_bounds(activity: DataFrame, count_col: str = "author_post_count_sample") -> DataFrame:
