@@ -14,6 +14,7 @@ from lurelens.operators.campaigns import campaign_waves, narrative_posts, wave_p
 from lurelens.operators.drift import MEASURES, feed_drift, value_counts
 from lurelens.plans.corpus import Corpus
 from lurelens.plans.lexicon_jobs import lexicon_candidates
+from lurelens.sources.tables import materialize
 
 MEASURED = ", ".join(f"{m} int" for m in MEASURES)
 
@@ -56,6 +57,7 @@ def test_candidates_match_counting_phrases_post_by_post(spark, vocab, min_narrat
                "author_hash string, date string")
     corpus = Corpus(spark, "unused", posts=spark.createDataFrame(made_up_posts(), columns))
     corpus.__dict__["vocab"] = vocab
+    corpus.__dict__["features"] = materialize(corpus.features)  # read several times below
     posts = narrative_posts(corpus.features)
     members = wave_posts(posts)
     waves = {(w.narrative_signature, w.wave_number) for w in campaign_waves(posts, members).collect()}
