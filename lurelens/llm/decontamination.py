@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurelens.sources.tables import read_table
+from lurelens.sources.tables import materialize, read_table
 
 MAX_BLOCK_CHARS = 8_000_000
 
@@ -54,10 +54,9 @@ def least_distance(pattern_bits: dict[str, int], length: int, text: str) -> int:
 
 
 class ItemFinder:
-    """Searches texts for a block of benchmark items; those under ``min_chars`` characters only as whole words without edits."""
+    """Searches texts for a block of benchmark items; those too short for an edit only as whole words."""
 
-    def __init__(self, items: list[tuple[object, str]], edit_percent: int, min_chars: int):
-        self.min_chars = min_chars
+    def __init__(self, items: list[tuple[object, str]], edit_percent: int):
         by_text: dict[str, list] = {}
         for key, text in items:
             by_text.setdefault(text, []).append(key)
@@ -65,7 +64,7 @@ class ItemFinder:
         self.pieces = ahocorasick.Automaton()
         pieces: dict[str, list[tuple[int, int]]] = {}
         for text, keys in by_text.items():
-            budget = len(text) * edit_percent // 100 if len(text) >= min_chars else 0
+            budget = len(text) * edit_percent // 100
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 pieces.setdefault(text[a:b], []).append((len(self.items), b))
@@ -83,8 +82,8 @@ class ItemFinder:
         starts: dict[int, set[int]] = {}
         for end, places in self.pieces.iter(text):
             for item, offset in places:
-                start, length = end + 1 - offset, self.items[item][1]
-                if length >= self.min_chars or not (inside_word(text, start) or inside_word(text, start + length)):
+                start, (_, length, budget, _) = end + 1 - offset, self.items[item]
+                if budget or not (inside_word(text, start) or inside_word(text, start + length)):
                     starts.setdefault(item, set()).add(start)
         for item, found in starts.items():
             keys, length, budget, bits = self.items[item]
@@ -102,13 +101,13 @@ class ItemFinder:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-               edit_percent: int = 5, min_chars: int = 32) -> DataFrame:
+               edit_percent: int = 5) -> DataFrame:
     """Benchmark items found in documents: one row (id, item id, edits) per document and item.
 
     An item counts as found if some stretch of the document differs from it by at most
-    ``edit_percent`` % of its characters; case and white space don't matter. Items
-    under ``min_chars`` characters must occur without edits and as whole words. Null and
-    empty texts match nothing. Items are searched in blocks of bounded size, so the
+    ``edit_percent`` % of its characters; case and white space don't matter. Items so
+    short that this allows no edit must occur as whole words. Null and empty texts match
+    nothing. Items are searched in blocks of bounded size, one after the other, so the
     benchmark may be of any size; repeated rows are reported once.
     """
     # SQL's white space and lower case may differ from Python's for rare letters; this only sizes the blocks.
@@ -124,12 +123,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         wanted = [(r["item"], t) for r in rows if (t := normal_form(r["text"]))]
 
         def find(batches: Iterator[pd.DataFrame], wanted: list = wanted) -> Iterator[pd.DataFrame]:
-            finder = ItemFinder(wanted, edit_percent, min_chars)
+            finder = ItemFinder(wanted, edit_percent)
             for batch in batches:
                 rows = [(key, *hit) for key, text in zip(batch["id"], batch["text"], strict=True) for hit in finder.find(text)] if wanted else []
                 yield pd.DataFrame(rows, columns=["id", "item", "edits"])
 
         hits = texts.mapInPandas(find, f"id {kinds[0]}, item {kinds[1]}, edits int")
+        if blocks > 1:  # so that the driver lets go of this block's items before it takes the next
+            hits = materialize(hits, "leaks")
         found = hits if found is None else found.unionByName(hits)
     return found.groupBy("id", "item").agg(F.min("edits").alias("edits")).toDF(id_col, item_col, "edits")
 
@@ -142,7 +143,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     """
     words = F.size(F.split(F.trim(item_text_col), r"\s+"))
     distinctive = benchmark.where((F.length(item_text_col) >= min_chars) | (words >= min_words))
-    leaking = find_leaks(docs, distinctive, id_col, item_text_col=item_text_col, min_chars=min_chars, **options).select(id_col).distinct()
+    leaking = find_leaks(docs, distinctive, id_col, item_text_col=item_text_col, **options).select(id_col).distinct()
     return docs.join(leaking, id_col, "left_anti").select(docs.columns)
 
 

@@ -34,6 +34,12 @@ SALTS = 16
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def arrow_uri(uri: str) -> str:
+    """The address of a file or folder as Arrow takes it; Spark's names for S3 are its own."""
+    scheme, mark, rest = uri.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else uri
+
+
 class Member(NamedTuple):
     name: str
     offset: int  # of the member's first byte in the file
@@ -123,7 +129,7 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = pafs.FileSystem.from_uri(folder)
+        system, root = pafs.FileSystem.from_uri(arrow_uri(folder))
         system.create_dir(root, recursive=True)
         package = None
         for batch in batches:
@@ -158,7 +164,7 @@ def locate_records(packages: DataFrame) -> DataFrame:
     """(path, start, length) of every record of the packages at ``path``, from their indexes."""
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for batch in batches for p in batch["path"]):
-            system, name = pafs.FileSystem.from_uri(path)
+            system, name = pafs.FileSystem.from_uri(arrow_uri(path))
             with system.open_input_file(name) as f:
                 members = {m.name: m for m in stored_members(f, f.size())}
                 index = f.read_at(members[INDEX].size, members[INDEX].offset)
@@ -172,14 +178,15 @@ def read_records(packages: DataFrame, with_payload: bool = True) -> DataFrame:
     """Every record of the packages: id, url, payload_bytes, payload_digest, record_type, refers_to, payload.
 
     Tasks share the records out by package and stretch of about READ_BYTES, and read
-    neighbouring ones with one request. A revisit has no payload of its own.
+    neighbouring ones with one request. A revisit has no payload of its own. In ``url``,
+    characters that a URI can't hold are percent-encoded.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.sort_values(["path", "start"])
             stretch = (batch["start"] // READ_BYTES).astype(str) + batch["path"]
             for _, rows in batch.groupby(stretch, sort=False):
-                system, name = pafs.FileSystem.from_uri(rows["path"].iloc[0])
+                system, name = pafs.FileSystem.from_uri(arrow_uri(rows["path"].iloc[0]))
                 low = int(rows["start"].iloc[0])
                 with system.open_input_file(name) as f:
                     data = f.read_at(int(rows["start"].iloc[-1] + rows["length"].iloc[-1]) - low, low)

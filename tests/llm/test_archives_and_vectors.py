@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lurelens.llm.hnsw import build, fit_single, search
 from lurelens.llm.neighbours import nearest_neighbours
-from lurelens.llm.web_archive import read_records, stored_members, write_packages
+from lurelens.llm.web_archive import arrow_uri, read_records, stored_members, write_packages
 from lurelens.sources.tables import new_work_dir
 
 
@@ -27,6 +27,11 @@ def test_members_of_zip64_files(monkeypatch):
         assert found == {"a/ä.txt": b"first member", "b": b"second"}
 
 
+def test_addresses_of_stores():
+    uris = {"s3a://bucket/a b": "s3://bucket/a b", "s3n://b": "s3://b", "s3://b/c": "s3://b/c", "hdfs://host:1/s3a": "hdfs://host:1/s3a", "file:///s3a://x": "file:///s3a://x", "/s3a": "/s3a"}
+    assert {u: arrow_uri(u) for u in uris} == uris
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.example/ü x", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "\r\n\r\nbody"), (6, "u", "x" * 300_000), (7, "u", "<p>é</p>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit("clash"))

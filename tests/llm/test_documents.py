@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import remove_repeated_lines
-from lurelens.llm import line_dedup
+from lurelens.llm import decontamination, line_dedup
 from lurelens.operators.components import connected_components
-from lurelens.llm.decontamination import drop_leaks, find_leaks, least_distance
+from lurelens.llm.decontamination import drop_leaks, find_leaks, least_distance, normal_form
 from lurelens.llm.line_dedup import dedup_lines
 from lurelens.llm.mixing import mix_to_weights
 from lurelens.llm.near_duplicates import bitmaps, near_duplicates
@@ -135,6 +135,31 @@ def test_short_items_are_found_as_whole_words(spark):
     assert sorted(x.doc_id for x in drop_leaks(docs, bench).collect()) == [3, 4]
 
 
+def test_leaks_match_a_full_search(spark, monkeypatch):
+    r = random.Random(8)
+    items = ["".join(r.choice("abcde ") for _ in range(n)).strip() for n in (6, 19, 20, 25, 31, 32, 45, 70) for _ in range(3)]
+    texts = []
+    for i in range(96):  # made-up items with a few letters changed, between other letters
+        item = list(items[i % len(items)])
+        for _ in range(r.randint(0, i // len(items) * 2)):
+            at = r.randrange(len(item))
+            item[at:at + 1] = r.choice([[], ["e"], [item[at], "a"]])
+        texts.append("".join(r.choice("abcde ") for _ in range(r.randint(0, 30))) + r.choice([" ", ""]) + "".join(item) + r.choice([" ", "b"]))
+    wanted = set()
+    for d, text in enumerate(map(normal_form, texts)):
+        for i, item in enumerate(map(normal_form, items)):
+            budget = len(item) * 5 // 100
+            edits = edit_distance(item, text, anywhere=True) if budget else 0 if re.search(rf"(?<!\w){item}(?!\w)", text) else 1
+            if edits <= budget:
+                wanted.add((d, i, edits))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert len({i for _, i, _ in wanted}) > 15
+    for block in (decontamination.MAX_BLOCK_CHARS, 400):  # the second needs several blocks
+        monkeypatch.setattr(decontamination, "MAX_BLOCK_CHARS", block)
+        assert {tuple(x) for x in find_leaks(docs, bench).collect()} == wanted
+
+
 def test_mix_meets_its_targets(spark):
     r = random.Random(4)
     rows = [(i, r.choice(["a", "b", "b", "b", "c", None]), "w " * r.randint(0, 40)) for i in range(400)] + [(None, "ä", None), (500, "ä", "one"), (500, "ä", "one")]
