@@ -11,7 +11,9 @@ from lurelens.llm.hnsw import Graph, build, fit_single, search
 from lurelens.sources.tables import materialize, read_table
 
 SHARD_SIZE = 8192
-QUERY_BLOCK = 1024
+# A shard is copied once per block of queries, so blocks are as large as shards; each is searched in steps.
+QUERY_BLOCK = SHARD_SIZE
+QUERY_STEP = 1024
 BEAM = 128
 
 INDEX = "dims int, shard int, vectors binary, member_of array<int>, members array<long>, layers array<int>, nodes array<int>, links array<int>"
@@ -62,7 +64,7 @@ def shard_answers(index: pd.Series, ids: np.ndarray, queries: np.ndarray, k: int
         node_at, link_at = node_at + n, link_at + n * width
     centre, scale = fit_single(x)
     near, asked = (((a - centre) / scale).astype(np.float32) for a in (x, queries))
-    found = search(near, Graph(nodes, links), asked, beam)
+    found = np.concatenate([search(near, Graph(nodes, links), asked[a:a + QUERY_STEP], beam) for a in range(0, len(asked), QUERY_STEP)])
     row, column = np.nonzero(found >= 0)
     node = found[row, column]
     score = np.concatenate([np.sqrt(((x[node[a:a + 65536]] - queries[row[a:a + 65536]]) ** 2).sum(1)) for a in range(0, len(node), 65536)])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lurelens.llm import neighbours
 from lurelens.llm.hnsw import build, fit_single, search
 from lurelens.llm.neighbours import nearest_neighbours
 from lurelens.llm.web_archive import arrow_uri, read_records, stored_members, write_packages
@@ -88,3 +89,15 @@ def test_neighbours_in_clusters_stored_in_order_of_id(spark):
     found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")).toPandas()
     hits = sum(len(set(np.argsort(((x - x[q]) ** 2).sum(1))[1:11]) & set(own["vec_id"])) for q, own in found.groupby("query_id"))
     assert hits >= 0.95 * 10 * 60
+
+
+def test_steps_and_blocks_of_queries_change_nothing(spark, monkeypatch):
+    x = np.random.default_rng(7).normal(size=(400, 6))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    whole = sorted(map(tuple, nearest_neighbours(vectors, vectors.where("vec_id % 4 = 0")).collect()))
+    index = neighbours.build_index(neighbours.usable_vectors(vectors, "vec_id", "embedding"), 10).toPandas().iloc[0]
+    at_once = neighbours.shard_answers(index, np.arange(400), x, 10, 64)
+    monkeypatch.setattr(neighbours, "QUERY_STEP", 7)
+    assert neighbours.shard_answers(index, np.arange(400), x, 10, 64).equals(at_once)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 30)
+    assert sorted(map(tuple, nearest_neighbours(vectors, vectors.where("vec_id % 4 = 0")).collect())) == whole and len(whole) == 1000
