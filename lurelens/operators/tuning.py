@@ -25,8 +25,9 @@ def lure_floor(vocab: Vocabulary) -> Column:
 
 def matched_phrases(posts: DataFrame, vocab: Vocabulary) -> DataFrame:
     """(post_id, place) for each phrase that a post holds; places number the phrases of all groups in order."""
+    # The outer form, as Spark would otherwise match all phrases once more to see whether there are any.
     flags = posts.select("post_id", fold_text(F.col("original_text")).alias("folded")).select("post_id", lexicon_match_flags(F.col("folded"), vocab).alias("flags"))
-    return flags.select("post_id", F.posexplode("flags").alias("place", "found")).where("found = 1").select("post_id", "place")
+    return flags.select("post_id", F.posexplode_outer("flags").alias("place", "found")).where("found = 1").select("post_id", "place")
 
 
 def score_without_phrase(matches: DataFrame, scored: DataFrame, vocab: Vocabulary) -> DataFrame:
