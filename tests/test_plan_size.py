@@ -2,7 +2,8 @@
 
 from lurelens.operators.textmodel import add_feature_ids, train_weights
 from lurelens.operators.tuning import matched_phrases
-from lurelens.plans.corpus import SCORING_COLUMNS, Corpus
+from lurelens.plans.corpus import SCORING_COLUMNS, Corpus, text_partitions
+from lurelens.plans.inference_jobs import score_table_rows_job
 
 
 def optimized(df):
@@ -27,3 +28,8 @@ def test_phrases_are_matched_once(spark, vocab):
 def test_jobs_store_only_what_they_read(spark, small_dir):
     stored = Corpus(spark, small_dir, signals=False, extra=("original_text",)).features_stored
     assert stored.columns == [*SCORING_COLUMNS, "original_text", "example_text"]
+
+
+def test_upload_rows_are_scored_by_all_cores(spark, small_dir):
+    scored = score_table_rows_job(spark, small_dir)
+    assert scored.rdd.getNumPartitions() == text_partitions(spark)
