@@ -1,5 +1,6 @@
 """Texts are worked through once, and only the columns that a job needs are stored and joined."""
 
+from lurelens.operators.content import featurize
 from lurelens.operators.textmodel import add_feature_ids, train_weights
 from lurelens.operators.tuning import matched_phrases
 from lurelens.plans.corpus import SCORING_COLUMNS, Corpus, text_partitions
@@ -33,3 +34,12 @@ def test_jobs_store_only_what_they_read(spark, small_dir):
 def test_upload_rows_are_scored_by_all_cores(spark, small_dir):
     scored = score_table_rows_job(spark, small_dir)
     assert scored.rdd.getNumPartitions() == text_partitions(spark)
+
+
+def test_tokens_and_lures_are_counted_in_one_pass(spark, vocab):
+    # A post made up for the test.
+    posts = spark.createDataFrame([(1, "Act  now, ACT NOW! reactnow", "coin")], "post_id long, original_text string, english_keywords string")
+    found = featurize(posts, vocab, sentiment_col=None).select("text_signature", "keyword_signature", "repetition_ratio", "urgency_bait_count")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "zip_with(" not in plan
+    assert tuple(found.first()) == ("act|now|reactnow", "coin", 1 - 3 / 5, 1)
