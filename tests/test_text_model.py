@@ -1,5 +1,6 @@
 """Hashed n-gram features, training and scoring against NumPy brute force."""
 
+import random
 import re
 import zlib
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from lurelens.operators.textmodel import add_feature_ids, mean_weight_sigmoid, text_model_score, train_weights
+from lurelens.operators.textmodel import add_feature_ids, feature_lists, mean_weight_sigmoid, text_model_score, text_scores, train_weights
 from tests.test_text_functions import py_fold, py_normalize
 
 TEXTS = ["", "hi", "Click the link for crypto signals and passive income now",
@@ -66,3 +67,20 @@ def test_udf_scoring_matches_batch_function(spark):
     got = [r[0] for r in df.select(text_model_score(F.col("ids"), w, 2.2)).collect()]
     exp = mean_weight_sigmoid(pa.array([[1, 3, 5], [], [15]]), w, 2.2).to_pylist()
     assert got == exp
+
+
+def test_texts_are_scored_in_one_pass(spark, vocab):
+    # Made-up texts of random words, some longer than the model reads.
+    r = random.Random(3)
+    texts = [*TEXTS, *[" ".join("".join(r.choices("abcz019'_", k=r.randint(1, 8))) for _ in range(r.randint(0, 200))) for _ in range(60)]]
+    normalized = [py_normalize(py_fold(t)) for t in texts]
+    assert feature_lists(normalized, frozenset(vocab.stop_terms)).to_pylist() == [py_ids(t, vocab.stop_terms) for t in texts]
+    weights = np.linspace(-1, 1, 131072)
+    df = spark.createDataFrame(list(enumerate([*normalized, None])), "id int, n string")
+    scored = df.select("id", text_scores(F.col("n"), vocab, weights, 2.2).alias("s")).select("id", "s.*")
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "crc32(" not in plan
+    wanted = mean_weight_sigmoid(pa.array([*[py_ids(t, vocab.stop_terms) for t in texts], []], pa.list_(pa.int64())), weights, 2.2).to_pylist()
+    found = scored.orderBy("id").collect()
+    assert [x.score for x in found] == wanted
+    assert [x.feature_count for x in found] == [*[len(py_ids(t, vocab.stop_terms)) for t in texts], 0]
