@@ -5,6 +5,9 @@ from lurelens.operators.textmodel import add_feature_ids, train_weights
 from lurelens.operators.tuning import matched_phrases
 from lurelens.plans.corpus import SCORING_COLUMNS, Corpus, text_partitions
 from lurelens.plans.inference_jobs import score_table_rows_job
+from lurelens.plans.training import build_context
+from lurelens.sources.stores import load_context
+from lurelens.sources.tables import materialize, new_work_dir
 
 
 def optimized(df):
@@ -31,6 +34,17 @@ def test_jobs_store_only_what_they_read(spark, small_dir):
     assert stored.columns == [*SCORING_COLUMNS, "original_text", "example_text"]
 
 
+def test_a_saved_context_needs_no_signals(spark, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr("lurelens.plans.corpus.materialize", lambda df, name="stage": stored.append((name, df.columns)) or materialize(df, name))
+    path = new_work_dir(spark, "context")
+    build_context(spark, small_dir, path)
+    assert "main_emotion" not in dict(stored)["features"] and "word_count" not in dict(stored)["features"]
+    context = load_context(spark, path)
+    assert context.clusters.where("cluster_example_text <> ''").count() > 0
+    assert context.authors.where("author_url_nunique_full > author_url_nunique").count() > 0
+
+
 def test_upload_rows_are_scored_by_all_cores(spark, small_dir):
     scored = score_table_rows_job(spark, small_dir)
     assert scored.rdd.getNumPartitions() == text_partitions(spark)
