@@ -20,8 +20,10 @@ def lure_floors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lure phrase, the posts it matches and how many would change band without it."""
-    corpus = Corpus(spark, data_dir, texts=False)
-    matches = T.score_without_phrase(T.matched_phrases(corpus.prepared, corpus.vocab), corpus.scored_view, corpus.vocab)
+    corpus = Corpus(spark, data_dir, texts=False, extra=("lure_text",))
+    # Posts without any lure are neither searched for single phrases nor scored.
+    lured = corpus.features_stored.where("scam_signal_count > 0").select("post_id", F.col("lure_text").alias("original_text"))
+    matches = T.score_without_phrase(T.matched_phrases(lured, corpus.vocab), corpus.scored_view.where("scam_signal_count > 0"), corpus.vocab)
     return T.lexicon_impact(matches, read_table(spark, data_dir, "lure_lexicon"), corpus.vocab)
 
 

@@ -34,6 +34,14 @@ def test_jobs_store_only_what_they_read(spark, small_dir):
     assert stored.columns == [*SCORING_COLUMNS, "original_text", "example_text"]
 
 
+def test_only_texts_with_lures_are_stored_to_search_them(spark, vocab):
+    # Made-up posts, half of them without any lure.
+    posts = spark.createDataFrame([(i, "act now" if i % 2 else "a quiet day") for i in range(6)], "post_id long, original_text string")
+    corpus = Corpus(spark, "unused", posts=posts, texts=False, extra=("lure_text",))
+    corpus.__dict__["vocab"] = vocab
+    assert {(r.post_id % 2, r.lure_text) for r in corpus.features_stored.collect()} == {(0, None), (1, "act now")}
+
+
 def test_a_saved_context_needs_no_signals(spark, small_dir, monkeypatch):
     stored = []
     monkeypatch.setattr("lurelens.plans.corpus.materialize", lambda df, name="stage": stored.append((name, df.columns)) or materialize(df, name))
