@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from lurelens.operators.authors import author_gaps, author_risk
-from lurelens.operators.narratives import coordination_risk, narrative_clusters
+from lurelens.operators.narratives import coordinated_clusters, coordination_risk, narrative_clusters
 
 
 def test_author_gaps_match_pandas(spark):
@@ -122,3 +122,14 @@ def test_approx_cluster_authors_close_to_exact(spark, vocab):
         e = exact[r.narrative_signature]
         assert e * 0.95 - 1 <= r.approx_author_nunique <= e * 1.05 + 1
         assert r.approx_author_nunique <= r.cluster_size
+
+
+def test_coordinated_clusters_equal_those_of_all_clusters(spark):
+    rows = []
+    for name, size, weak in (("a", 9, False), ("b", 5, False), ("c", 4, True), ("d", 3, False), ("e", 1, False)):
+        rows += [(len(rows) + i, f"kw:{name}|x|y", f"author{i}", f"p{i % 2}.example", "en", "news", (pd.Timestamp("2024-11-20") + pd.Timedelta(hours=i)).to_pydatetime(), 3, weak, f"text {i}") for i in range(size)]
+    df = spark.createDataFrame(rows, "post_id long, narrative_signature string, author_hash string, platform_domain string, language string, primary_theme string, "
+                                     "date_ts timestamp, signature_term_count int, is_weak boolean, original_text string")
+    found = sorted(coordinated_clusters(df).collect())
+    assert found == sorted(coordination_risk(narrative_clusters(df)).collect())
+    assert [x.narrative_signature for x in found] == ["kw:a|x|y", "kw:b|x|y"]
