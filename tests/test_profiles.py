@@ -46,6 +46,19 @@ def test_author_gaps_cross_minute_boundaries(spark):
     assert r.author_median_gap_seconds == 1.0
 
 
+def test_author_gaps_of_authors_spread_over_many_tasks(spark):
+    times = {"busy": [7 * i * i for i in range(60)] + [0, 0], "calm": [5, 1000], "once": [3]}
+    df = spark.createDataFrame([(a, t) for a, ts in times.items() for t in ts], "author_hash string, t long").selectExpr("author_hash", "timestamp_seconds(t) date_ts")
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.author_hash: (r.author_median_gap_seconds, r.author_burst_pairs) for r in author_gaps(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    gaps = np.diff(sorted(times["busy"]))
+    assert got == {"busy": (float(np.median(gaps)), int((gaps <= 300).sum())), "calm": (995.0, 0), "once": (None, 0)}
+
+
 def test_author_risk_blend(spark):
     activity = spark.createDataFrame(
         [("a", 10, 1, 2, 1, 1, 1), ("b", 1, 1, 1, 1, 1, 1), ("c", 2, 1, 1, 1, 2, 2), ("d", 3, 2, 3, 1, 3, 3)],
